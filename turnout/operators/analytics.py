@@ -102,7 +102,11 @@ def team_draw(matches: DataFrame, arenas: DataFrame) -> DataFrame:
     Both sides get the match's full attendance; the rate is a mean of per-match
     rates, not a ratio of totals.  Best fill rate first.
     """
-    rated = rated_matches(matches, arenas)
+    return team_draw_from(rated_matches(matches, arenas))
+
+
+def team_draw_from(rated: DataFrame) -> DataFrame:
+    """:func:`team_draw` over already rated rows."""
     stacked = stack_roles(rated, {"home": "home_team", "away": "away_team"},
                           ["attendance", RATE])
     return (
@@ -156,7 +160,12 @@ def attendance_anomalies(matches: DataFrame, arenas: DataFrame) -> DataFrame:
     The z-score uses unrounded inputs and is null for a null rate or a venue whose
     deviation is null or 0.  Largest absolute z-score first, nulls last.
     """
-    scored = with_rate_stats(rated_matches(matches, arenas))
+    return anomalies_from(rated_matches(matches, arenas))
+
+
+def anomalies_from(rated: DataFrame) -> DataFrame:
+    """:func:`attendance_anomalies` over already rated rows."""
+    scored = with_rate_stats(rated)
     z = F.when(F.col("stddev_rate") != 0,
                (F.col(RATE) - F.col("mean_rate")) / F.col("stddev_rate"))
     out = scored.select(
@@ -182,7 +191,11 @@ def top_anomalies(matches: DataFrame, arenas: DataFrame, k: int = 5) -> DataFram
 
 def matches_enriched(matches: DataFrame, arenas: DataFrame) -> DataFrame:
     """Match-grain wide table with venue name, city, capacity and the row fill rate in percent."""
-    j = join_star(matches, arenas)
+    return enriched_from(join_star(matches, arenas))
+
+
+def enriched_from(j: DataFrame) -> DataFrame:
+    """:func:`matches_enriched` over already joined rows."""
     return j.orderBy("match_id", "loaded_at").select(
         "match_id", "match_date", "phase", "phase_order", "home_team", "away_team",
         "score", "attendance", F.col("official_name").alias("venue_name"), "city",

@@ -4,6 +4,6 @@ SELECT official_name AS venue_name, city, capacity,
        count(*) AS matches_hosted,
        CAST(sum(attendance) AS BIGINT) AS total_attendance,
        round(100 * avg(rate), 1) AS avg_fill_rate_pct,
-       CAST(count_if(attendance * 1000 >= capacity * 995) AS BIGINT) AS sellout_matches
+       CAST(sum(CASE WHEN attendance * 1000 >= capacity * 995 THEN 1 ELSE 0 END) AS BIGINT) AS sellout_matches
 FROM j WHERE phase IN ('Quarter-finals', 'Semi-finals', 'Final')
 GROUP BY official_name, city, capacity
