@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,8 +45,12 @@ def assign_sequence(df: DataFrame, order_by: Sequence[Column], name: str = "matc
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    positioned = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    marked = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    # Persisting first lets the checkpoint write reuse the computed rows instead of
+    # running the whole plan a second time.
+    positioned = marked.checkpoint(eager=True)
+    marked.unpersist()
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

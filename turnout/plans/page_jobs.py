@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.plans import collect
 from turnout.sources.html_tables import extract_tables
-from turnout.sources.tables import read_table
+from turnout.sources.tables import read_table, spread
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "schedule_pages").select("page_id", "saved_at", "html")
+    return spread(read_table(spark, data_dir, "schedule_pages").select("page_id", "saved_at", "html"))
 
 
 def page_tables(spark: SparkSession, data_dir: str) -> DataFrame:

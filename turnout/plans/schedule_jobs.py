@@ -16,11 +16,11 @@ from turnout.operators.prepare import assign_sequence, drop_missing, is_separato
 from turnout.operators.quality import duplicate_keys
 from turnout.plans import schedule
 from turnout.plans.fact import gate_report
-from turnout.sources.tables import read_table
+from turnout.sources.tables import read_table, spread
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_fixtures")
+    return spread(read_table(spark, data_dir, "raw_fixtures"))
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer partitions than cores.
+
+    A small input stored as one file with one row group is read by a single
+    task, which leaves the rest of the cluster idle during per-row text work.
+    Large inputs already split into many partitions and pass through unchanged,
+    so this costs a shuffle only where the input is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stored tables and extracts.
 
