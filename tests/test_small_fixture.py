@@ -109,3 +109,18 @@ def test_appearances_total_twice_the_matches(star):
 def test_venue_totals_add_up(star):
     util = analytics.venue_utilization(*star)
     assert util.agg(F.sum("total_attendance")).first()[0] == star[0].agg(F.sum("attendance")).first()[0]
+
+
+def test_mean_fill_rate_rounds_an_exact_tie_up(spark):
+    import datetime as dt
+
+    from turnout.schemas import ARENAS_SCHEMA, MATCH_RESULTS_SCHEMA
+    from turnout.plans.warehouse import latest_versions
+
+    arenas = spark.createDataFrame([(1, "Hall", "Hall Arena", "Aldby", "Norland", 2000)], ARENAS_SCHEMA)
+    day, at = dt.date(2030, 5, 1), dt.datetime(2030, 5, 2)
+    # Three invented matches at 93.55% each: the mean is exactly 93.55.
+    matches = spark.createDataFrame(
+        [(i, day, "Pool", 1, "A", "B", None, 1871, 1, at) for i in (1, 2, 3)], MATCH_RESULTS_SCHEMA)
+    assert analytics.venue_utilization(matches, arenas).first().avg_fill_rate_pct == 93.6
+    assert analytics.monthly_venue_trends(latest_versions(matches), arenas).first().avg_fill_rate_pct == 93.6

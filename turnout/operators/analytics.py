@@ -41,16 +41,33 @@ def mean_pct(rate: Column | str = RATE) -> Column:
     return round_half_up(F.avg(rate) * F.lit(100.0), 1)
 
 
+def exact_mean_pct_at(capacity: Column | str = "capacity") -> tuple[list[Column], Column]:
+    """Mean row fill rate in percent for groups sharing one ``capacity``, rounded exactly.
+
+    With one capacity per group, the mean of the row rates equals the attendance of
+    the rated rows over (rated rows x capacity), so the percentage is rounded from
+    integers instead of from a floating-point mean that can land just beside a tie.
+    Returns the aggregates to compute and the column that finishes the figure.
+    """
+    rated = F.col(RATE).isNotNull()
+    aggs = [F.count(F.when(rated, F.lit(1))).alias("_rated_n"),
+            F.sum(F.when(rated, F.col("attendance"))).alias("_rated_total")]
+    pct = F.when(F.col("_rated_n") > 0,
+                 fill_rate_pct(F.col("_rated_total"), F.col("_rated_n") * F.col(capacity), 1))
+    return aggs, pct
+
+
 def utilization_by_venue(rated: DataFrame) -> DataFrame:
     """Group rated rows per (official name, city, capacity) into the utilization figures."""
+    mean_aggs, mean_col = exact_mean_pct_at("capacity")
     return rated.groupBy("official_name", "city", "capacity").agg(
         F.count(F.lit(1)).alias("matches_hosted"),
         F.sum("attendance").alias("total_attendance"),
-        mean_pct().alias("avg_fill_rate_pct"),
+        *mean_aggs,
         F.sum(sellout_flag("attendance", "capacity")).cast("bigint").alias("sellout_matches"),
     ).select(
         F.col("official_name").alias("venue_name"), "city", "capacity", "matches_hosted",
-        "total_attendance", "avg_fill_rate_pct", "sellout_matches",
+        "total_attendance", mean_col.alias("avg_fill_rate_pct"), "sellout_matches",
     )
 
 
@@ -247,3 +264,49 @@ def rounding_drift(matches: DataFrame, arenas: DataFrame) -> DataFrame:
         .agg(F.avg("pct").alias("exact_pct"), F.avg("rounded_pct").alias("rounded_mean_pct"))
         .withColumn("drift", F.col("rounded_mean_pct") - F.col("exact_pct"))
     )
+
+
+def monthly_venue_trends(current: DataFrame, arenas: DataFrame) -> DataFrame:
+    """Per venue and calendar month of the match date: matches, total attendance and mean
+    fill rate in percent.
+
+    ``current`` should hold one row per match (the latest version), so that corrected
+    and repeated loads do not count twice in a month.  Within one venue the capacity
+    is constant, so the mean of the row rates equals total attendance over (rated
+    matches x capacity); that ratio is rounded exactly.
+    """
+    rated = rated_matches(current, arenas)
+    rated_rows = F.count(F.when(F.col(RATE).isNotNull(), F.lit(1)))
+    rated_total = F.sum(F.when(F.col(RATE).isNotNull(), F.col("attendance")))
+    return (
+        rated.groupBy("arena_id", "official_name", F.trunc("match_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.sum("attendance").alias("total_attendance"),
+            rated_rows.alias("_n"), rated_total.alias("_t"), F.max("capacity").alias("_cap"),
+        )
+        .select("arena_id", F.col("official_name").alias("venue_name"), "month", "matches",
+                "total_attendance",
+                F.when(F.col("_n") > 0, fill_rate_pct(F.col("_t"), F.col("_n") * F.col("_cap"), 1))
+                .alias("avg_fill_rate_pct"))
+    )
+
+
+def home_away_split(matches: DataFrame, arenas: DataFrame) -> DataFrame:
+    """Per team: home and away appearances, mean fill rate at home and away, and the
+    home advantage in percentage points (home minus away, from unrounded means)."""
+    rated = rated_matches(matches, arenas)
+    stacked = stack_roles(rated, {"home": "home_team", "away": "away_team"}, [RATE])
+    home = F.col("role") == F.lit("home")
+    per_team = stacked.groupBy("team").agg(
+        F.count_if(home).alias("home_matches"),
+        F.count_if(~home).alias("away_matches"),
+        F.avg(F.when(home, F.col(RATE))).alias("_home"),
+        F.avg(F.when(~home, F.col(RATE))).alias("_away"),
+    )
+    return per_team.select(
+        "team", "home_matches", "away_matches",
+        round_half_up(F.col("_home") * F.lit(100.0), 1).alias("home_fill_rate_pct"),
+        round_half_up(F.col("_away") * F.lit(100.0), 1).alias("away_fill_rate_pct"),
+        round_half_up((F.col("_home") - F.col("_away")) * F.lit(100.0), 1).alias("home_advantage_pts"),
+    )

@@ -142,3 +142,22 @@ def raise_on_failures(report: DataFrame) -> list[dict]:
     if failures:
         raise QualityGateError(failures)
     return rows
+
+
+def export_lag(raw: DataFrame, min_lag_days: int = 60) -> DataFrame:
+    """Per feed: rows with a valid match date, how many of them were exported at least
+    ``min_lag_days`` after the match date (in the session time zone), and the largest lag.
+
+    Late exports are the rows a daily load misses; the figure shows which feeds to
+    re-read over a longer window.
+    """
+    from turnout.functions.text import parse_date
+
+    dated = raw.select("feed_id", parse_date("date").alias("_d"),
+                       F.to_date("exported_at").alias("_e")).where(F.col("_d").isNotNull())
+    lag = F.datediff(F.col("_e"), F.col("_d"))
+    return dated.groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("dated_rows"),
+        F.count_if(lag >= F.lit(min_lag_days)).alias("late_rows"),
+        F.max(lag).alias("max_lag_days"),
+    )

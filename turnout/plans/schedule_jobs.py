@@ -183,3 +183,10 @@ def gated_fact(spark: SparkSession, data_dir: str, expected_rows: int | None = N
     result = build_fact(cleaned, dropped, out_dir=run_folder(spark, "fact"),
                         expected_rows=expected_rows, raise_on_failure=False)
     return result.rows
+
+
+def late_export_report(spark: SparkSession, data_dir: str, min_lag_days: int = 60) -> DataFrame:
+    """Per feed: dated rows, rows exported at least ``min_lag_days`` after the match, largest lag."""
+    from turnout.operators.quality import export_lag
+
+    return export_lag(_raw(spark, data_dir), min_lag_days)

@@ -142,3 +142,17 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "match_results": (read_table(spark, data_dir, "match_results"), "attendance"),
         "schedule_pages": (read_table(spark, data_dir, "schedule_pages"), "html"),
     })
+
+
+def venue_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue and month: matches, attendance and mean fill rate over the latest
+    version of each match."""
+    from turnout.plans.warehouse import latest_versions
+
+    matches, arenas = _star(spark, data_dir)
+    return analytics.monthly_venue_trends(latest_versions(matches), arenas)
+
+
+def team_home_away_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: fill rate at home against away, and the difference in points."""
+    return analytics.home_away_split(*_star(spark, data_dir))
