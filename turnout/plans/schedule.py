@@ -60,10 +60,13 @@ def typed_rows(raw: DataFrame, levels: Sequence[str] = PHASE_LEVELS) -> DataFram
 
 
 def number_matches(typed: DataFrame) -> DataFrame:
-    """Give parse_ok rows a gap-free match_id in chronological order; others get null."""
-    good = assign_sequence(typed.where("parse_ok"), chronological_order(), "match_id")
-    bad = typed.where(~F.col("parse_ok")).withColumn("match_id", F.lit(None).cast("bigint"))
-    return good.unionByName(bad)
+    """Give parse_ok rows a gap-free match_id in chronological order; others get null.
+
+    All rows are numbered in one pass with the parse_ok rows sorted first, so they
+    take exactly the ids 1..N; the ids of the remaining rows are then blanked.
+    """
+    numbered = assign_sequence(typed, [F.col("parse_ok").desc()] + chronological_order(), "match_id")
+    return numbered.withColumn("match_id", F.when(F.col("parse_ok"), F.col("match_id")))
 
 
 def clean_schedule(raw: DataFrame, arenas: DataFrame,

@@ -10,7 +10,8 @@ a checkpoint folder, so a stopped query resumes where it left off:
   applied twice.  An older row never replaces a newer version of its match.
 * :func:`start_venue_utilization` joins each batch to the static venue table and
   keeps the utilization aggregates in the state store; each batch writes the
-  complete, small per-venue result as a new version.
+  complete, small per-venue result as a new version and deletes the one it
+  wrote before.
 """
 
 from __future__ import annotations
@@ -42,12 +43,32 @@ def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bo
     return writer.start()
 
 
+def _drop_own_versions(spark: SparkSession, root: str, made: list[int], keep_from: int) -> None:
+    """Delete versions this query wrote itself that are older than ``keep_from``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for v in [v for v in made if v < keep_from]:
+        path = jvm.org.apache.hadoop.fs.Path(version_path(root, v))
+        path.getFileSystem(conf).delete(path, True)
+        made.remove(v)
+
+
 def start_current_table(matches: DataFrame, root: str, checkpoint: str,
                         available_now: bool = False, name: str | None = None) -> StreamingQuery:
-    """Start upserting a stream of match rows into the current table at ``root``."""
+    """Start upserting a stream of match rows into the current table at ``root``.
+
+    Versions this query writes are deleted once they can no longer serve as the
+    base of a replayed batch (the newest two are kept), so a long-running stream
+    does not pile up folders.  Versions from earlier runs are left alone.
+    """
+    made: list[int] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, root, version=batch_id + 1)
+        version = batch_id + 1
+        merge_into_current(batch, root, version=version)
+        if version not in made:
+            made.append(version)
+        _drop_own_versions(batch.sparkSession, root, made, version - 1)
 
     return _start(matches, upsert, checkpoint, "append", available_now, name)
 
@@ -61,9 +82,14 @@ def start_venue_utilization(matches: DataFrame, arenas: DataFrame, root: str, ch
     ``root/version-<batch + 1>``.
     """
     figures = analytics.venue_utilization(matches, arenas)
+    made: list[int] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(version_path(root, batch_id + 1))
+        version = batch_id + 1
+        batch.write.mode("overwrite").parquet(version_path(root, version))
+        if version not in made:
+            made.append(version)
+        _drop_own_versions(batch.sparkSession, root, made, version)
 
     return _start(figures, publish, checkpoint, "complete", available_now, name)
 
