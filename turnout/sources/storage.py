@@ -15,7 +15,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     Columns are bound by name, not position, and ``NA`` stays text: cast
     afterwards with ``select(col(name).cast(...))`` rather than passing a
-    positional schema.
+    positional schema.  An empty field reads as null, quoted or not.
     """
     df = spark.read.option("header", True).option("inferSchema", False) \
         .option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
