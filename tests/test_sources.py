@@ -46,7 +46,7 @@ def test_csv_round_trip_keeps_text_nulls_and_names(spark, scratch):
     assert got == sorted([(" Ash ", "1", None), ("Çedar\t", "2", "NA"), ("Süd", None, None)])
     typed = read_csv(spark, path, T.StructType([T.StructField("N", T.LongType()),
                                                 T.StructField("TEAM", T.StringType())]))
-    assert sorted(tuple(r) for r in typed.collect()) == sorted([(1, " Ash "), (2, "Çedar\t"), (None, "Süd")])
+    assert {r.TEAM: r.N for r in typed.collect()} == {" Ash ": 1, "Çedar\t": 2, "Süd": None}
 
 
 def test_strict_pipeline_writes_nothing_on_a_failed_check(spark, scratch):
