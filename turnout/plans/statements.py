@@ -11,7 +11,7 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The SQL text stored as ``sql/<name>.sql``."""
     return (_SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
