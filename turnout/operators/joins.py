@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension at or below this many rows is shipped whole to every task.  The
-# venue table grows with the number of venues only (thousands of rows), far
-# below this bound; beyond it the join falls back to a shuffle join, where
-# adaptive execution splits a hot venue's partition.
-BROADCAST_MAX_ROWS = 2_000_000
+# A dimension at or below this many rows is shipped whole to every executor
+# (a few tens of MB for the few narrow columns a join takes).  The venue table
+# grows with the number of venues only (thousands of rows), far below this
+# bound; beyond it the join falls back to a shuffle join, where adaptive
+# execution splits a hot venue's partition.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
