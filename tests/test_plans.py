@@ -79,3 +79,25 @@ def test_numbering_does_not_depend_on_partitioning(spark, sf):
     assert results[0] == results[1] == results[2]
     ids = sorted(r[2] for r in results[0])
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_grouped_venue_statistics_equal_the_window_form(spark, data_root):
+    from pyspark.sql import Window
+
+    from turnout.operators.analytics import RATE, rated_matches, with_rate_stats
+
+    odd = os.path.join(data_root, "odd")
+    rated = rated_matches(read_table(spark, odd, "match_results"), read_table(spark, odd, "arenas"))
+    grouped = with_rate_stats(rated).select("match_id", "loaded_at", "arena_id", "mean_rate", "stddev_rate")
+    venue = Window.partitionBy("arena_id")
+    windowed = rated.select("match_id", "loaded_at", "arena_id",
+                            F.avg(RATE).over(venue).alias("mean_rate"),
+                            F.stddev_samp(RATE).over(venue).alias("stddev_rate"))
+
+    def rows(df):
+        return sorted((r.match_id, r.loaded_at, r.arena_id,
+                       None if r.mean_rate is None else round(r.mean_rate, 12),
+                       None if r.stddev_rate is None else round(r.stddev_rate, 12))
+                      for r in df.collect())
+
+    assert rows(grouped) == rows(windowed)
