@@ -87,3 +87,34 @@ def test_collect_keeps_separators_and_strips_thousands(spark):
     assert raw[1].home is None and raw[1].attendance is None
     assert raw[2].home == "Home"
     assert raw[3].score is None and raw[4].attendance is None
+
+
+def test_page_jobs_agree_on_stored_pages(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from turnout.plans import page_jobs
+
+    for folder in ("odd", "sf0.01"):
+        data_dir = os.path.join(data_root, folder)
+        pages = spark.read.parquet(os.path.join(data_dir, "schedule_pages.parquet"))
+        tables = page_jobs.page_tables(spark, data_dir).cache()
+        choice = page_jobs.schedule_table_choice(spark, data_dir)
+        profile = page_jobs.extraction_profile(spark, data_dir)
+        raw = page_jobs.collected_schedule(spark, data_dir)
+
+        assert choice.count() == pages.count() == profile.count()
+        found = {r.page_id: r.table_index for r in choice.collect()}
+        # The chosen table is the first one whose headers hold all three names.
+        first = {r.page_id: r.t for r in tables.where(
+            F.array_contains("headers", "Home") & F.array_contains("headers", "Away")
+            & F.array_contains("headers", "Attendance")).groupBy("page_id").agg(
+            F.min("table_index").alias("t")).collect()}
+        assert {p: t for p, t in found.items() if t is not None} == first
+        assert raw.count() == profile.agg(F.sum("rows")).first()[0]
+        per_page = {r.feed_id: r.n for r in raw.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+        assert per_page == {r.page_id: r.rows for r in profile.collect() if r.rows}
+        with_att = raw.where(F.col("attendance").isNotNull()).count()
+        assert with_att == profile.agg(F.sum("rows_with_attendance")).first()[0]
+        tables.unpersist()
