@@ -118,3 +118,16 @@ def test_page_jobs_agree_on_stored_pages(spark, data_root):
         with_att = raw.where(F.col("attendance").isNotNull()).count()
         assert with_att == profile.agg(F.sum("rows_with_attendance")).first()[0]
         tables.unpersist()
+
+
+def test_small_output_batches_give_the_same_rows(spark, monkeypatch):
+    from turnout.sources import html_tables
+
+    pages = _pages(spark).select("page_id", "html")
+    def key(r):
+        return r.page_id, r.table_index, -1 if r.row_index is None else r.row_index
+
+    want = sorted(key(r) for r in extract_tables(pages).collect())
+    monkeypatch.setattr(html_tables, "OUTPUT_ROWS_PER_BATCH", 2)
+    got = sorted(key(r) for r in extract_tables(pages).collect())
+    assert got == want and len(got) == 11

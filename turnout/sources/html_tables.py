@@ -211,17 +211,25 @@ def parse_tables(html: str) -> list[tuple[list[str], list[list[str | None]]]]:
     return result
 
 
+# Output rows per Arrow batch handed back to Spark, so that a batch of large
+# pages never turns into one huge output batch.
+OUTPUT_ROWS_PER_BATCH = 4096
+
+
 def _extract_batches(id_col: str, html_col: str):
     out_schema = pa.schema([
         ("page_id", pa.int64()), ("table_index", pa.int32()), ("row_index", pa.int32()),
         ("headers", pa.list_(pa.string())), ("cells", pa.list_(pa.string())),
     ])
 
+    def empty():
+        return {name: [] for name in out_schema.names}
+
     def run(batches):
+        cols = empty()
         for batch in batches:
             ids = batch.column(id_col).to_pylist()
             docs = batch.column(html_col).to_pylist()
-            cols = {name: [] for name in out_schema.names}
             for page_id, html in zip(ids, docs):
                 if html is None:
                     continue
@@ -233,6 +241,10 @@ def _extract_batches(id_col: str, html_col: str):
                         cols["row_index"].append(None if cells is None else r_index)
                         cols["headers"].append(names)
                         cols["cells"].append(cells)
+                if len(cols["page_id"]) >= OUTPUT_ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
+                    cols = empty()
+        if cols["page_id"]:
             yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
 
     return run
@@ -242,9 +254,12 @@ def extract_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "h
     """Every table of every page in long form (see the module docstring).
 
     Only the id and the document are shipped to the Python tasks.  Pages are
-    independent, so the job scales with the number of tasks; for very large
-    documents lower ``spark.sql.execution.arrow.maxRecordsPerBatch`` so that a
-    batch of pages fits a Python worker's memory.
+    independent, so the job scales with the number of tasks.  Output batches hold
+    at most ``OUTPUT_ROWS_PER_BATCH`` table rows.  The input batch size is a
+    session setting: for large documents bound it with
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (or lower
+    ``spark.sql.execution.arrow.maxRecordsPerBatch``) so that a batch of pages
+    fits a Python worker's memory.
     """
     # Ship the parser with the task instead of requiring this package on every executor.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
