@@ -28,6 +28,17 @@ def test_scan_html_reads_each_file_whole(spark, scratch):
     assert len({r.page_id for r in rows}) == 2
 
 
+def test_pipeline_runs_from_saved_files(spark, scratch):
+    folder = os.path.join(scratch, "pages")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.html"), "w", encoding="utf-8") as fh:
+        fh.write(SCHEDULE_PAGE)
+    pages = scan_html(spark, folder)
+    assert pages.first().saved_at is not None
+    rep = dict(pipeline.run_pipeline(pages, arenas_df(spark), os.path.join(scratch, "run")).collect())
+    assert rep["matches_enriched"] == 2
+
+
 def test_scan_html_fails_on_a_missing_path(spark, scratch):
     with pytest.raises(AnalysisException):
         scan_html(spark, os.path.join(scratch, "nowhere")).collect()

@@ -269,7 +269,10 @@ def extract_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "h
 
 def scan_html(spark: SparkSession, path: str) -> DataFrame:
     """Read saved HTML files, one row per file: ``page_id`` (stable hash of the path),
-    ``url`` (the file path) and ``html``.  A missing path fails with PATH_NOT_FOUND."""
+    ``url`` (the file path), ``saved_at`` (the file's modification time) and ``html``.
+    A missing path fails with PATH_NOT_FOUND."""
     df = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("url"), F.col("value").alias("html"))
-    return df.select(F.xxhash64("url").alias("page_id"), "url", "html")
+        F.col("_metadata.file_path").alias("url"),
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col("value").alias("html"))
+    return df.select(F.xxhash64("url").alias("page_id"), "url", "saved_at", "html")
