@@ -47,6 +47,7 @@ def test_scan_html_fails_on_a_missing_path(spark, scratch):
 def test_csv_round_trip_keeps_text_nulls_and_names(spark, scratch):
     schema = T.StructType([T.StructField("team", T.StringType()), T.StructField("n", T.LongType()),
                            T.StructField("note", T.StringType())])
+    # Invented rows with padded names, a literal NA and an empty string.
     rows = [(" Ash ", 1, None), ("Çedar\t", 2, "NA"), ("Süd", None, "")]
     path = os.path.join(scratch, "csv")
     write_csv(spark.createDataFrame(rows, schema), path, upper_header=True)

@@ -52,10 +52,17 @@ def replace_table(df: DataFrame, namespace: str, table: str, path: str) -> None:
     """Write ``df`` as Parquet at a fresh ``path`` and point ``namespace.table`` at it.
 
     The previous files stay where they were, so readers holding the old version
-    are not disturbed and a failed write leaves the table unchanged.
+    are not disturbed and a failed write leaves the table unchanged.  Only an
+    external table (whose drop removes the catalog entry, not files) is replaced;
+    a managed table of that name is refused, since dropping it would delete data
+    this job did not write.
     """
     spark = df.sparkSession
-    df.write.mode("errorifexists").parquet(path)
     name = f"`{namespace}`.`{table}`"
+    if spark.catalog.tableExists(table, namespace):
+        kind = spark.catalog.getTable(f"{namespace}.{table}").tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{namespace}.{table} is a {kind.lower()} table; not replacing it")
+    df.write.mode("errorifexists").parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
