@@ -59,7 +59,7 @@ def replace_table(df: DataFrame, namespace: str, table: str, path: str) -> None:
     """
     spark = df.sparkSession
     name = f"`{namespace}`.`{table}`"
-    if spark.catalog.tableExists(table, namespace):
+    if spark.catalog.tableExists(f"{namespace}.{table}"):
         kind = spark.catalog.getTable(f"{namespace}.{table}").tableType
         if kind != "EXTERNAL":
             raise ValueError(f"{namespace}.{table} is a {kind.lower()} table; not replacing it")
