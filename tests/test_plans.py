@@ -101,3 +101,20 @@ def test_grouped_venue_statistics_equal_the_window_form(spark, data_root):
                       for r in df.collect())
 
     assert rows(grouped) == rows(windowed)
+
+
+def test_numbering_spreads_a_date_holding_a_third_of_the_rows(spark):
+    import datetime as dt
+
+    # Invented rows: 3000 on one date, 6000 spread over 60 other dates.
+    hot = [(1, i, dt.date(2030, 1, 1), "18:00") for i in range(3000)]
+    rest = [(2, i, dt.date(2030, 3, 1) + dt.timedelta(days=i % 60), "15:00") for i in range(6000)]
+    df = spark.createDataFrame(hot + rest, "feed_id long, line_no long, match_date date, time string")
+    numbered = assign_sequence(df, chronological_order(), "match_id", partitions=6)
+    sizes = [r[1] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    ids = sorted(r.match_id for r in numbered.select("match_id").collect())
+    assert ids == list(range(1, 9001))
+    # No partition holds much more than its share, although one date holds a third.
+    assert max(sizes) < 9000 / 6 * 1.6
+    first_hot = numbered.where("feed_id = 1").agg(F.min("match_id"), F.max("match_id")).first()
+    assert tuple(first_hot) == (1, 3000)
