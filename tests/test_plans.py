@@ -118,3 +118,15 @@ def test_numbering_spreads_a_date_holding_a_third_of_the_rows(spark):
     assert max(sizes) < 9000 / 6 * 1.6
     first_hot = numbered.where("feed_id = 1").agg(F.min("match_id"), F.max("match_id")).first()
     assert tuple(first_hot) == (1, 3000)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_defined_z_scores_average_to_zero_per_venue(spark, data_root, folder):
+    from turnout.operators.analytics import RATE, rated_matches, with_rate_stats
+
+    d = os.path.join(data_root, folder)
+    scored = with_rate_stats(rated_matches(read_table(spark, d, "match_results"), read_table(spark, d, "arenas")))
+    z = F.when(F.col("stddev_rate") != 0, (F.col(RATE) - F.col("mean_rate")) / F.col("stddev_rate"))
+    means = scored.select("arena_id", z.alias("z")).where("z IS NOT NULL").groupBy("arena_id").agg(
+        F.avg("z").alias("m")).collect()
+    assert means and all(abs(r.m) < 1e-9 for r in means)
