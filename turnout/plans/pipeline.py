@@ -20,7 +20,7 @@ import logging
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.quality import QualityGateError
@@ -57,9 +57,14 @@ def run_pipeline(pages: DataFrame, arenas: DataFrame, out_dir: str, strict: bool
     by name in the session.
     """
     spark = pages.sparkSession
-    cleaned = clean_schedule(collect_schedule(pages), arenas).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsing is the costly step and numbering reads its input twice (sampling the
+    # ranges, then numbering), so the collected rows are kept until the cleaned rows
+    # exist.
+    raw = collect_schedule(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clean_schedule(raw, arenas).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         report = [r.asDict() for r in gate_report(cleaned).collect()]
+        raw.unpersist()
         failures = [r for r in report if not r["passed"]]
         for f in failures:
             log.warning("check %s: %d rows", f["check_name"], f["violations"])
@@ -71,12 +76,9 @@ def run_pipeline(pages: DataFrame, arenas: DataFrame, out_dir: str, strict: bool
         if not strict:
             held.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     finally:
+        raw.unpersist()
         cleaned.unpersist()
     star = spark.read.parquet(f"{out_dir}/fact")
     publish_views(star, arenas)
     return export_extracts(star, arenas, f"{out_dir}/extracts")
 
-
-def run_pipeline_job(spark: SparkSession, pages: DataFrame, arenas: DataFrame, out_dir: str) -> DataFrame:
-    """:func:`run_pipeline` with the default, non-strict gate."""
-    return run_pipeline(pages, arenas, out_dir, strict=False)
