@@ -130,3 +130,27 @@ def test_defined_z_scores_average_to_zero_per_venue(spark, data_root, folder):
     means = scored.select("arena_id", z.alias("z")).where("z IS NOT NULL").groupBy("arena_id").agg(
         F.avg("z").alias("m")).collect()
     assert means and all(abs(r.m) < 1e-9 for r in means)
+
+
+def test_venue_quartiles_have_the_requested_ranks(spark, data_root):
+    from turnout.operators.analytics import rated_matches, venue_rate_quartiles
+
+    d = os.path.join(data_root, "sf0.001")
+    matches, arenas = read_table(spark, d, "match_results"), read_table(spark, d, "arenas")
+    quartiles = {r.arena_id: r for r in venue_rate_quartiles(matches, arenas).collect()}
+    rates = {}
+    for r in rated_matches(matches, arenas).select("arena_id", "attendance", "capacity").collect():
+        if r.attendance is not None and r.capacity:
+            rates.setdefault(r.arena_id, []).append(100.0 * r.attendance / r.capacity)
+    assert set(quartiles) == set(rates)
+    for arena, values in rates.items():
+        q = quartiles[arena]
+        assert q.rated_matches == len(values)
+        for frac, got in ((0.25, q.p25_fill_rate_pct), (0.5, q.median_fill_rate_pct),
+                          (0.75, q.p75_fill_rate_pct)):
+            # The reported value is an observed rate rounded to one place, so the
+            # observed rate lies within half a unit of it and its rank brackets the
+            # requested fraction.
+            below = sum(v < got - 0.05 - 1e-9 for v in values) / len(values)
+            at_or_below = sum(v <= got + 0.05 + 1e-9 for v in values) / len(values)
+            assert below <= frac + 1e-9 and at_or_below >= frac - 1e-9, (arena, frac, got)

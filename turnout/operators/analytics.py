@@ -310,3 +310,26 @@ def home_away_split(matches: DataFrame, arenas: DataFrame) -> DataFrame:
         round_half_up(F.col("_away") * F.lit(100.0), 1).alias("away_fill_rate_pct"),
         round_half_up((F.col("_home") - F.col("_away")) * F.lit(100.0), 1).alias("home_advantage_pts"),
     )
+
+
+def venue_rate_quartiles(matches: DataFrame, arenas: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per venue: rated matches and the lower quartile, median and upper quartile of the
+    row fill rate in percent (one place), a norm less pulled by sell-outs than the mean.
+
+    The quartiles come from Spark's approximate percentile: a mergeable sketch with
+    map-side partial aggregation, so a venue holding a large share of all matches is
+    never gathered into one task.  Each returned value is an observed rate whose rank is
+    within ``1 / accuracy`` of the requested fraction.
+    """
+    rated = rated_matches(matches, arenas).where(F.col(RATE).isNotNull())
+    q = F.percentile_approx(F.col(RATE), [0.25, 0.5, 0.75], accuracy)
+    return (
+        rated.groupBy("arena_id", "official_name")
+        .agg(F.count(F.lit(1)).alias("rated_matches"), q.alias("_q"))
+        .select(
+            "arena_id", F.col("official_name").alias("venue_name"), "rated_matches",
+            round_half_up(F.col("_q")[0] * F.lit(100.0), 1).alias("p25_fill_rate_pct"),
+            round_half_up(F.col("_q")[1] * F.lit(100.0), 1).alias("median_fill_rate_pct"),
+            round_half_up(F.col("_q")[2] * F.lit(100.0), 1).alias("p75_fill_rate_pct"),
+        )
+    )

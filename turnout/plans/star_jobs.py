@@ -156,3 +156,8 @@ def venue_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_home_away_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team: fill rate at home against away, and the difference in points."""
     return analytics.home_away_split(*_star(spark, data_dir))
+
+
+def venue_quartiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue: quartiles of the row fill rate."""
+    return analytics.venue_rate_quartiles(*_star(spark, data_dir))
