@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.operators import analytics
-from turnout.plans.warehouse import merge_into_current, version_path
+from turnout.plans.warehouse import (
+    BUCKET_BITS, merge_into_current, superseded_versions, version_path)
 from turnout.schemas import MATCH_RESULTS_SCHEMA
 
 
@@ -43,32 +44,36 @@ def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bo
     return writer.start()
 
 
-def _drop_own_versions(spark: SparkSession, root: str, made: list[int], keep_from: int) -> None:
-    """Delete versions this query wrote itself that are older than ``keep_from``."""
+def _drop_versions(spark: SparkSession, root: str, made: list[int], doomed: list[int]) -> None:
+    """Delete those of ``doomed`` that this query wrote itself."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for v in [v for v in made if v < keep_from]:
+    for v in [v for v in doomed if v in made]:
         path = jvm.org.apache.hadoop.fs.Path(version_path(root, v))
         path.getFileSystem(conf).delete(path, True)
         made.remove(v)
 
 
 def start_current_table(matches: DataFrame, root: str, checkpoint: str,
-                        available_now: bool = False, name: str | None = None) -> StreamingQuery:
+                        available_now: bool = False, name: str | None = None,
+                        bucket_bits: int = BUCKET_BITS) -> StreamingQuery:
     """Start upserting a stream of match rows into the current table at ``root``.
 
-    Versions this query writes are deleted once they can no longer serve as the
-    base of a replayed batch (the newest two are kept), so a long-running stream
-    does not pile up folders.  Versions from earlier runs are left alone.
+    Each batch writes a version holding only the match-id ranges it touches.
+    A version this query wrote is deleted once every range in it has a newer
+    copy in a version no newer than the previous batch's, so neither the table
+    nor the base a replayed batch reads changes, and a long-running stream does
+    not pile up folders.  Versions from earlier runs are left alone.
     """
     made: list[int] = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        merge_into_current(batch, root, version=version)
+        merge_into_current(batch, root, version=version, bucket_bits=bucket_bits)
         if version not in made:
             made.append(version)
-        _drop_own_versions(batch.sparkSession, root, made, version - 1)
+        spark = batch.sparkSession
+        _drop_versions(spark, root, made, superseded_versions(spark, root, made, version - 1))
 
     return _start(matches, upsert, checkpoint, "append", available_now, name)
 
@@ -89,7 +94,7 @@ def start_venue_utilization(matches: DataFrame, arenas: DataFrame, root: str, ch
         batch.write.mode("overwrite").parquet(version_path(root, version))
         if version not in made:
             made.append(version)
-        _drop_own_versions(batch.sparkSession, root, made, version)
+        _drop_versions(batch.sparkSession, root, made, [v for v in made if v < version])
 
     return _start(figures, publish, checkpoint, "complete", available_now, name)
 
