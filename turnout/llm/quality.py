@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,9 @@ from turnout.llm.grams import bucket_counts, mean_weights
 from turnout.sources.tables import read_table
 
 GOOD, ABSTAINS, POOR = 1, 0, -1
+LABELLERS = 6
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MARKS = b"!#$%&*+=<>@^_|~{}[]\\/"
-_ENDS = re.compile(rb"[.?!\xa1\xbf](?=\s|$)")
 _REPEATED = b"\x01\x02\x03"  # stands for a word equal to the one before it
 
 
@@ -26,20 +26,22 @@ def _vote(value: float, good: float, poor: float) -> int:
 
 
 def votes(text: bytes) -> tuple[int, ...]:
-    """What each labeller says; all abstain on fewer than eight words."""
+    """What each of the LABELLERS says; all abstain on fewer than eight words."""
     words = text.split()
     n = len(words)
     if n < 8:
-        return (ABSTAINS,) * 5
-    letters = len(text) - len(text.translate(None, _CAPITALS))
+        return (ABSTAINS,) * LABELLERS
+    capitals = len(text) - len(text.translate(None, _CAPITALS))
     marks = len(text) - len(text.translate(None, _MARKS))
-    repeats = sum(a == b for a, b in zip(words, words[1:]))
-    ends = len(_ENDS.findall(text))
+    again = sum(map(eq, words, words[1:]))
+    distinct = sum(len(set(words[i:i + 50])) for i in range(0, n, 50))
+    bare = sum(words.count(m) for m in (b"|", b"-", b"*", b"#", b"/", b"=", b"~"))
     loud = sum(text.count(m) for m in (b"!!", b"**", b"##", b"%%", b"$$", b"&&"))
-    return (_vote(letters / len(text), 0.1, 0.3),  # capitals
+    return (_vote(capitals / len(text), 0.1, 0.3),
             _vote(marks / len(text), 0.01, 0.05),  # signs that prose rarely has
-            _vote(repeats / n, 0.02, 0.2),  # the same word again and again
-            _vote(n / (ends + 1), 25, 60) if loud < n / 10 else ABSTAINS,  # long without an end
+            _vote(again / n, 0.02, 0.2),  # the same word again and again
+            _vote(1 - distinct / n, 0.5, 0.7),  # few different words
+            _vote(bare / n, 0.02, 0.15),  # signs in place of words
             _vote(loud / n, 0.0, 0.1))  # runs of one sign
 
 
@@ -49,19 +51,19 @@ def labeller_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
 
     ``patterns`` (patterns, labellers) holds the distinct votes and ``counts`` how many texts have
     each.  Also returns how often each labeller gives each vote on poor and on good texts (2,
-    labellers, 3), and the share of good texts.  The start is the majority, so a labeller worse
-    than chance is outvoted by the others.
+    labellers, 3), and the share of good texts.  At the start a labeller notices a third of all
+    poor texts and is rarely wrong about good ones, as each looks for one fault among several.
     """
     said = np.stack([patterns == v for v in (POOR, ABSTAINS, GOOD)], axis=2).astype(float)
-    posterior = 1 / (1 + np.exp(-2.0 * patterns.sum(axis=1) - 0.5))
-    rates, share = np.full((2, patterns.shape[1], 3), 1 / 3), 0.5
-    for _ in range(rounds if len(patterns) else 0):
+    rates = np.repeat([[[0.34, 0.16, 0.5]], [[0.01, 0.09, 0.9]]], patterns.shape[1], axis=1)
+    share = 0.8
+    for _ in range(rounds):
+        log = np.einsum("clv,plv->cp", np.log(rates), said) + np.log([[1 - share], [share]])
+        posterior = 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500)))
         weight = np.stack([1 - posterior, posterior]) * counts
         rates = np.einsum("cp,plv->clv", weight, said) + 0.5
         rates /= rates.sum(axis=2, keepdims=True)
         share = (weight[1].sum() + 1) / (counts.sum() + 2)
-        log = np.einsum("clv,plv->cp", np.log(rates), said) + np.log([[1 - share], [share]])
-        posterior = 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500)))
     return posterior, rates, share
 
 
@@ -99,8 +101,8 @@ def fit_quality(docs: DataFrame, text: str = "text", sample_rows: int = 40_000,
                         pa.list_(pa.int8()))
 
     rows = docs.select(F.col(text).cast("string").alias("text")).where("text IS NOT NULL")
-    table = rows.groupBy(vote("text").alias("votes")).count().collect()  # at most 3 ** 5 rows
-    patterns = np.array([r["votes"] for r in table], int).reshape(len(table), 5)
+    table = rows.groupBy(vote("text").alias("votes")).count().collect()  # at most 3 ** 6 rows
+    patterns = np.array([r["votes"] for r in table], int).reshape(len(table), LABELLERS)
     counts = np.array([r["count"] for r in table], float)
     posterior = dict(zip(map(tuple, patterns.tolist()),
                          labeller_accuracies(patterns, counts)[0].tolist(), strict=True))
@@ -132,7 +134,8 @@ def fit_quality(docs: DataFrame, text: str = "text", sample_rows: int = 40_000,
                 "score": pa.array(mean_weights([_marked(t) for t in texts], weights)[:, 0]),
                 "good": pa.array([posterior[votes(t)] for t in texts], pa.float64())})
 
-    # The cut errs least on the sample, by a histogram of its scores.
+    # The cut errs least on the sample, by a histogram of its scores; a good text that is lost
+    # counts as ten poor ones that stay.
     place = F.round(F.col("score") * 100).cast("int")
     seen = drawn.mapInArrow(summed, "score double, good double").groupBy(
         place.alias("place")).agg(F.sum("good").alias("good"),
@@ -140,7 +143,7 @@ def fit_quality(docs: DataFrame, text: str = "text", sample_rows: int = 40_000,
     if not seen:
         return QualityModel(weights, 1.0, -1.0)
     good, poor = (np.array([r[c] for r in seen]) for c in ("good", "poor"))
-    wrong = np.r_[0, np.cumsum(good)] + np.r_[np.cumsum(poor[::-1])[::-1], 0]
+    wrong = 10 * np.r_[0, np.cumsum(good)] + np.r_[np.cumsum(poor[::-1])[::-1], 0]
     places = np.array([r["place"] for r in seen]) / 100
     edges = np.r_[places[0] - 1, (places[1:] + places[:-1]) / 2, places[-1] + 1]
     best = np.flatnonzero(wrong <= wrong.min() + 1e-9)
