@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnout.llm.tokens import WordTokenizer, tokenizer_definition
+from turnout.llm.tokens import WordTokenizer, tokenizer_definition, word_tokenizer
 from turnout.sources.tables import read_table
 
 
@@ -138,7 +138,7 @@ def pack(docs: DataFrame, definition: str, capacities: Capacities = Capacities()
         return packed, pool.take(pa.array(order[again]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shipped.value)
+        tokenizer = word_tokenizer(shipped.value)
         names = count(TaskContext.get().partitionId() << 40)
         pool = None
         for batch in batches:
