@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm.rows import stored, with_row_id, without_rows
+from turnout.llm.rows import from_files, stored, with_row_id, without_rows
 from turnout.sources.tables import read_table
 
 
@@ -74,6 +74,7 @@ def find_copies(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
 
 def drop_copies(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that stay, with their columns; see :func:`find_copies`."""
+    docs = from_files(docs)
     dropped = find_copies(docs, text, id_column).where(~F.col("kept"))
     return without_rows(with_row_id(docs), dropped)
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm.rows import stored, with_row_id
+from turnout.llm.rows import from_files, stored, with_row_id
 from turnout.sources.tables import read_table
 
 _SPACE = b" \t\n\v\f\r"
@@ -159,6 +159,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
     counted before, and ``dropped``.  A null or empty text is one empty line; rows that repeat
     count each.  An empty table gives no rows.
     """
+    docs = from_files(docs)
     common = find_common_lines(docs, min_documents, text)
     return with_row_id(docs).join(common.hint("shuffle_hash"), "row", "left").select(
         "doc", _without_keys(_text(text), F.col("keys")).alias("cleaned"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnout.llm.components import components
 from turnout.llm.golay import codeword_keys
-from turnout.llm.rows import stored, with_row_id, without_rows
+from turnout.llm.rows import from_files, stored, with_row_id, without_rows
 from turnout.sources.tables import read_table
 
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and length
@@ -198,6 +198,7 @@ def find_near_copies(docs: DataFrame, shingle: int = 4, bits: int = _MOST_BITS,
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, bits: int = _MOST_BITS) -> DataFrame:
     """The rows of ``docs`` that stay, one of each component; see :func:`find_near_copies`."""
+    docs = from_files(docs)
     found = find_near_copies(docs, shingle, bits)
     return without_rows(with_row_id(docs), found.where(~F.col("kept")))
 

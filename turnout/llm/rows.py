@@ -28,18 +28,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def from_files(docs: DataFrame) -> DataFrame:
+    """``docs`` if its rows are read from files and know their place, else stored and read back."""
+    try:
+        docs.select("_metadata.row_index")
+        return docs
+    except AnalysisException:
+        return stored(docs, "rows")
+
+
 def with_row_id(docs: DataFrame) -> DataFrame:
     """``doc`` and ``row``, a key of the row that is the same each time the plan runs.
 
-    Rows read from files are known by file and position; any other input is stored first.
-    Rows that repeat, or have no id, are thus told apart.
+    Rows are known by file and position (see :func:`from_files`), so those that repeat, or have no
+    id, are told apart.
     """
-    row = F.struct(F.xxhash64("_metadata.file_path").alias("file"),
-                   F.col("_metadata.row_index").alias("line"))
-    try:
-        return docs.select(F.struct("*").alias("doc"), row.alias("row"))
-    except AnalysisException:
-        return stored(docs, "rows").select(F.struct("*").alias("doc"), row.alias("row"))
+    return from_files(docs).select(F.struct("*").alias("doc"), F.struct(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("line")).alias("row"))
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
