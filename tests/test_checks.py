@@ -105,3 +105,40 @@ def test_passing_gate_writes_fact(spark, scratch):
                         expected_rows=8)
     assert result.passed and result.dropped_without_attendance == 1
     assert spark.read.parquet(f"{out}/fact").count() == 8
+
+
+def test_published_fact_stays_after_a_failed_check(spark, scratch, monkeypatch):
+    from turnout.plans import schedule_jobs
+
+    def outcome(changes, expected=None):
+        monkeypatch.setattr(schedule_jobs, "_raw", lambda *_: raw_df(spark, changes))
+        monkeypatch.setattr(schedule_jobs.schedule, "PHASE_LEVELS", LEVELS)
+        return tuple(schedule_jobs.gate_outcome(spark, scratch, expected).first())
+
+    arenas_df(spark).write.parquet(os.path.join(scratch, "arenas.parquet"))
+    known = {i: {"round": "Final"} for i in range(12)}
+    bad = {**known, 9: {"round": "Final", "venue": "Nowhere", "attendance": "0.0"}}
+    assert outcome(known) == (False, [], 8)
+    assert outcome(bad, expected=7) == (
+        True, ["row_count", "unmatched_venue", "nonpositive_attendance"], 0)
+    assert spark.table("turnout.fact").count() == 8
+
+
+def test_constant_attendance_is_at_its_mean(spark):
+    import datetime as dt
+
+    from turnout.operators.dashboard import deviation_ranking, fixed_deviation
+    from turnout.schemas import MATCH_RESULTS_SCHEMA
+
+    at = dt.datetime(2030, 5, 2)
+    row = lambda i, n, arena: (i, at.date(), "Pool", 1, "A", "B", None, n, arena, at)
+    # Invented matches: venue 1 (1000 places) always has 333, venue 2 (2000) varies.
+    matches = spark.createDataFrame([row(i, 333, 1) for i in range(7)] + [
+        row(10, 1000, 2), row(11, 1100, 2), row(12, 1500, 2), row(13, None, 2)], MATCH_RESULTS_SCHEMA)
+    got = {r.match_id: (r.fill_rate_pct, r.venue_mean_pct, r.deviation_pts, r.direction)
+           for r in fixed_deviation(matches, arenas_df(spark)).collect()}
+    assert all(got[i] == (33.3, 33.3, 0.0, "at") for i in range(7))
+    assert got[10] == (50.0, 60.0, -10.0, "below") and got[12] == (75.0, 60.0, 15.0, "above")
+    assert got[13] == (None, 60.0, None, None)
+    order = [r.match_id for r in deviation_ranking(matches, arenas_df(spark)).collect()]
+    assert order == [12, 10, 11, *range(7), 13]

@@ -111,3 +111,20 @@ def test_work_folder_is_under_the_session_checkpoint_folder(spark):
 
 def test_round_half_up_on_a_decimal_tie(spark):
     assert one(spark, [0.05, 0.15, -0.25], lambda c: round_half_up(c, 1), "double") == [0.1, 0.2, -0.3]
+
+
+def test_fractions_truncate_toward_zero(spark):
+    assert one(spark, ["0.99999999999", "-0.99999999999", "7.5", "99999999999999999999.0"], to_integer) == [0, 0, 7, None]
+
+
+def test_code_before_a_final_line_break_stays(spark):
+    assert one(spark, ["Name xx\n", "Name xx"], strip_trailing_code) == ["Name xx", "Name"]
+
+
+def test_ratios_round_exactly_for_large_divisors(spark):
+    from turnout.functions.measures import fill_rate_pct, ratio_half_even, rounded_mean
+
+    row = spark.createDataFrame([(935499999999, 1000000000000, 4999999, 10000000)],
+                                "a bigint, b bigint, c bigint, d bigint").select(
+        fill_rate_pct("a", "b"), rounded_mean("c", "d"), ratio_half_even("c", "d", 0)).first()
+    assert tuple(row) == (93.5, 0, 0.0)

@@ -131,3 +131,29 @@ def test_small_output_batches_give_the_same_rows(spark, monkeypatch):
     monkeypatch.setattr(html_tables, "OUTPUT_ROWS_PER_BATCH", 2)
     got = sorted(key(r) for r in extract_tables(pages).collect())
     assert got == want and len(got) == 11
+
+
+def _rows_of(body):
+    return parse_tables(f"<table>{body}</table><table><tr><td>next</td></tr></table>")
+
+
+def test_long_spans_reach_every_row():
+    rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(1, 1500))
+    (_, body), _ = _rows_of(f"<tr><td rowspan=1500>all</td><td>0</td></tr>{rows}")
+    assert body == [["all", str(i)] for i in range(1500)]
+    (_, wide), _ = _rows_of("<tr><td colspan=1200>w</td><td>x</td></tr>")
+    assert wide == [["w"] * 1200 + ["x"]]
+
+
+def test_short_row_under_a_spanned_column():
+    (_, body), _ = _rows_of("<tr><td>a</td><td>b</td><td rowspan=3>c</td></tr><tr><td>d</td></tr>"
+                            "<tr><td>e</td><td>f</td></tr><tr><td>g</td><td>h</td><td>i</td></tr>")
+    assert body == [["a", "b", "c"], ["d", None, "c"], ["e", "f", "c"], ["g", "h", "i"]]
+
+
+def test_hidden_parts_without_end_tags_hide_only_themselves():
+    hide = 'style="display:none"'
+    tables = _rows_of(f"<tr><td>a<td {hide}>x<td>b<tr><td>c<td {hide}>x<table><tr><td>y</table>z"
+                      f"<tr {hide}><td>x<td>x<tr><td>d<td><span {hide}>x<td>e</tr>")
+    assert [body for _, body in tables] == [
+        [["a", "b", None], ["c", None, None], ["d", None, "e"]], [["next"]]]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators.prepare import assign_sequence
 from turnout.plans import page_jobs
+from turnout.plans import schedule_jobs as sj
 from turnout.plans import star_jobs as st
 from turnout.plans.schedule import chronological_order
 from turnout.sources.tables import read_table
@@ -87,8 +88,9 @@ def test_grouped_venue_statistics_equal_the_window_form(spark, data_root):
     from turnout.operators.analytics import RATE, rated_matches, with_rate_stats
 
     odd = os.path.join(data_root, "odd")
-    rated = rated_matches(read_table(spark, odd, "match_results"), read_table(spark, odd, "arenas"))
-    grouped = with_rate_stats(rated).select("match_id", "loaded_at", "arena_id", "mean_rate", "stddev_rate")
+    arenas = read_table(spark, odd, "arenas")
+    rated = rated_matches(read_table(spark, odd, "match_results"), arenas)
+    grouped = with_rate_stats(rated, arenas).select("match_id", "loaded_at", "arena_id", "mean_rate", "stddev_rate")
     venue = Window.partitionBy("arena_id")
     windowed = rated.select("match_id", "loaded_at", "arena_id",
                             F.avg(RATE).over(venue).alias("mean_rate"),
@@ -125,7 +127,8 @@ def test_defined_z_scores_average_to_zero_per_venue(spark, data_root, folder):
     from turnout.operators.analytics import RATE, rated_matches, with_rate_stats
 
     d = os.path.join(data_root, folder)
-    scored = with_rate_stats(rated_matches(read_table(spark, d, "match_results"), read_table(spark, d, "arenas")))
+    arenas = read_table(spark, d, "arenas")
+    scored = with_rate_stats(rated_matches(read_table(spark, d, "match_results"), arenas), arenas)
     z = F.when(F.col("stddev_rate") != 0, (F.col(RATE) - F.col("mean_rate")) / F.col("stddev_rate"))
     means = scored.select("arena_id", z.alias("z")).where("z IS NOT NULL").groupBy("arena_id").agg(
         F.avg("z").alias("m")).collect()
@@ -154,3 +157,30 @@ def test_venue_quartiles_have_the_requested_ranks(spark, data_root):
             below = sum(v < got - 0.05 - 1e-9 for v in values) / len(values)
             at_or_below = sum(v <= got + 0.05 + 1e-9 for v in values) / len(values)
             assert below <= frac + 1e-9 and at_or_below >= frac - 1e-9, (arena, frac, got)
+
+
+@pytest.mark.parametrize("job", [
+    sj.unmatched_venue_report, sj.fact_row_count_report, sj.venue_fill_summary,
+    sj.reconcile_fill_rates, sj.gate_check_report])
+def test_reports_without_ids_number_and_store_nothing(spark, sf, job):
+    p = plan(job(spark, sf))
+    assert "raw_fixtures.parquet" in p and "rangepartitioning(parse_ok" not in p
+    assert p.count("Location:") == p.count("/sf0.001/")
+
+
+@pytest.mark.parametrize("job", [
+    st.attendance_anomalies_report, st.fixed_deviation_report, st.corrected_arenas_report])
+def test_planning_reads_only_the_venues(spark, sf, tmp_path, job):
+    """With match rows that can't be read, the plan is still built; only running it fails."""
+    os.symlink(os.path.join(sf, "arenas.parquet"), tmp_path / "arenas.parquet")
+    (tmp_path / "match_results.parquet").write_text("no table")
+    df = job(spark, str(tmp_path))
+    with pytest.raises(Exception):
+        df.collect()
+
+
+def test_collecting_schedules_shuffles_nothing(spark):
+    from turnout.plans.collect import collect_schedule
+
+    pages = spark.createDataFrame([], "page_id long, saved_at timestamp, html string")
+    assert "Exchange" not in plan(collect_schedule(pages))

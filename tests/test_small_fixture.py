@@ -115,7 +115,7 @@ def test_mean_fill_rate_rounds_an_exact_tie_up(spark):
     import datetime as dt
 
     from turnout.schemas import ARENAS_SCHEMA, MATCH_RESULTS_SCHEMA
-    from turnout.plans.warehouse import latest_versions
+    from turnout.plans.versions import latest_versions
 
     arenas = spark.createDataFrame([(1, "Hall", "Hall Arena", "Aldby", "Norland", 2000)], ARENAS_SCHEMA)
     day, at = dt.date(2030, 5, 1), dt.datetime(2030, 5, 2)

@@ -54,8 +54,7 @@ def test_csv_round_trip_keeps_text_nulls_and_names(spark, scratch):
     back = read_csv(spark, path)
     assert back.columns == ["TEAM", "N", "NOTE"]
     got = sorted(tuple(r) for r in back.collect())
-    # An empty string is written quoted but, like an empty field, reads back as null.
-    assert got == sorted([(" Ash ", "1", None), ("Çedar\t", "2", "NA"), ("Süd", None, None)])
+    assert got == [(" Ash ", "1", None), ("Süd", None, ""), ("Çedar\t", "2", "NA")]
     typed = read_csv(spark, path, T.StructType([T.StructField("N", T.LongType()),
                                                 T.StructField("TEAM", T.StringType())]))
     assert {r.TEAM: r.N for r in typed.collect()} == {" Ash ": 1, "Çedar\t": 2, "Süd": None}
@@ -70,3 +69,19 @@ def test_strict_pipeline_writes_nothing_on_a_failed_check(spark, scratch):
     with pytest.raises(QualityGateError):
         pipeline.run_pipeline(pages, arenas_df(spark), out, strict=True)
     assert not os.path.exists(out)
+
+
+def test_csv_agrees_with_a_standard_reader_and_writer(spark, scratch):
+    import csv
+    import glob
+
+    # Made-up notes that need quoting.
+    rows = [("1", 'said "no", twice'), ("2", "two\nlines"), ("3", "  padded  "), ("4", '"'), ("5", "a\\"),
+            ("6", "\\\"x"), ("7", "é,")]
+    path = os.path.join(scratch, "out")
+    write_csv(spark.createDataFrame(rows, "n string, note string").coalesce(1), path)
+    with open(glob.glob(f"{path}/part-*.csv")[0], newline="", encoding="utf-8") as f:
+        assert [tuple(r) for r in csv.reader(f)] == [("n", "note"), *rows]
+    with open(os.path.join(scratch, "in.csv"), "w", newline="", encoding="utf-8") as f:
+        csv.writer(f).writerows([("n", "note"), *rows])
+    assert sorted(map(tuple, read_csv(spark, os.path.join(scratch, "in.csv")).collect())) == rows

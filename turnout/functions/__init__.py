@@ -1,31 +1 @@
 """Column -> Column building blocks: text cleaning, parsing, fill rates and rounding."""
-
-from turnout.functions.measures import (
-    fill_rate,
-    fill_rate_pct,
-    round_half_up,
-    rounded_mean,
-    safe_divide,
-    sellout_flag,
-    single_value,
-)
-from turnout.functions.text import (
-    date_status,
-    encode_ordinal,
-    integer_status,
-    is_blank,
-    known_label,
-    parse_date,
-    strip_leading_code,
-    strip_marker,
-    strip_space,
-    strip_trailing_code,
-    to_integer,
-)
-
-__all__ = [
-    "date_status", "encode_ordinal", "fill_rate", "fill_rate_pct", "integer_status",
-    "is_blank", "known_label", "parse_date", "round_half_up", "rounded_mean",
-    "safe_divide", "sellout_flag", "single_value", "strip_leading_code", "strip_marker",
-    "strip_space", "strip_trailing_code", "to_integer",
-]

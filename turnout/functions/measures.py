@@ -29,12 +29,17 @@ def fill_rate(value: Column | str = "attendance", capacity: Column | str = "capa
     return safe_divide(value, capacity)
 
 
+def _whole_quotient(num: Column, den: Column) -> Column:
+    """The integer part of a ratio of decimals; dividing what is left after the remainder is exact."""
+    return (num - num % den) / den
+
+
 def _round_ratio_half_up(num: Column, den: Column, scale: int) -> Column:
     """round(num / den, scale) half away from zero, exactly, for integer num and den."""
     factor = 10**scale
     n = num.cast("decimal(38,0)") * F.lit(2 * factor)
     d = den.cast("decimal(38,0)")
-    q = F.floor((F.abs(n) + F.abs(d)) / (F.lit(2) * F.abs(d)))
+    q = _whole_quotient(F.abs(n) + F.abs(d), F.lit(2) * F.abs(d))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return (signed.cast("double") / F.lit(float(factor))).cast("double")
 
@@ -91,7 +96,7 @@ def ratio_half_even(num: Column | str, den: Column | str, digits: int = 1) -> Co
     d = _col(den).cast("decimal(38,0)")
     an = F.abs(n) * F.lit(10**digits)
     ad = F.abs(d)
-    q = F.floor(an / ad)
+    q = _whole_quotient(an, ad)
     r2 = (an - q * ad) * F.lit(2)
     up = (r2 > ad) | ((r2 == ad) & (F.pmod(q, F.lit(2)) == 1))
     mag = F.when(up, q + 1).otherwise(q)

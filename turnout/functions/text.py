@@ -50,7 +50,7 @@ def strip_trailing_code(c: Column | str) -> Column:
 
     The deletion runs before the trim, so a name padded with a trailing blank keeps its code.
     """
-    return strip_space(F.regexp_replace(_col(c), r"(?U)\s+[a-z]{2,3}$", ""))
+    return strip_space(F.regexp_replace(_col(c), r"(?U)\s+[a-z]{2,3}\z", ""))
 
 
 def strip_leading_code(c: Column | str) -> Column:
@@ -66,11 +66,11 @@ def to_integer(c: Column | str) -> Column:
     """Parse a printed head count: digits with optional sign and fraction, truncated.
 
     ``'995.0'`` gives 995; anything else (``'1,833'``, ``'n/a'``, blank) gives null.
-    Going through DECIMAL truncates the fraction; ``try_cast`` keeps an
-    out-of-range figure null instead of failing the job under ANSI mode.
+    Only the part before the point is cast; ``try_cast`` keeps an out-of-range
+    figure null instead of failing the job under ANSI mode.
     """
     t = strip_space(c)
-    return F.when(t.rlike(_NUMBER), t.try_cast("decimal(38,10)").try_cast("bigint"))
+    return F.when(t.rlike(_NUMBER), F.substring_index(t, ".", 1).try_cast("bigint"))
 
 
 def integer_status(c: Column | str) -> Column:

@@ -161,14 +161,14 @@ def rate_stats(rated: DataFrame, key: str = "arena_id") -> DataFrame:
     )
 
 
-def with_rate_stats(rated: DataFrame, key: str = "arena_id") -> DataFrame:
+def with_rate_stats(rated: DataFrame, arenas: DataFrame, key: str = "arena_id") -> DataFrame:
     """Attach each key's mean and sample deviation of the row rate to its rows.
 
     The statistics table has one row per venue, so it is bounded by the venue
     table and joined back with a size-checked broadcast.
     """
     stats = rate_stats(rated, key).select(key, "mean_rate", "stddev_rate")
-    return rated.join(sized(stats), key, "inner")
+    return rated.join(sized(stats, bound=arenas), key, "inner")
 
 
 def attendance_anomalies(matches: DataFrame, arenas: DataFrame) -> DataFrame:
@@ -177,12 +177,12 @@ def attendance_anomalies(matches: DataFrame, arenas: DataFrame) -> DataFrame:
     The z-score uses unrounded inputs and is null for a null rate or a venue whose
     deviation is null or 0.  Largest absolute z-score first, nulls last.
     """
-    return anomalies_from(rated_matches(matches, arenas))
+    return anomalies_from(rated_matches(matches, arenas), arenas)
 
 
-def anomalies_from(rated: DataFrame) -> DataFrame:
+def anomalies_from(rated: DataFrame, arenas: DataFrame) -> DataFrame:
     """:func:`attendance_anomalies` over already rated rows."""
-    scored = with_rate_stats(rated)
+    scored = with_rate_stats(rated, arenas)
     z = F.when(F.col("stddev_rate") != 0,
                (F.col(RATE) - F.col("mean_rate")) / F.col("stddev_rate"))
     out = scored.select(

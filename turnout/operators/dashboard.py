@@ -48,18 +48,18 @@ def fixed_deviation(matches: DataFrame, arenas: DataFrame,
     'at' by the sign of the unrounded deviation, null when the rate is null.
     """
     rated = rated_matches(matches, arenas)
-    norms = rated.groupBy("arena_id").agg(F.avg(RATE).alias("_mean"))
+    norms = rated.where(F.col(RATE).isNotNull()).groupBy("arena_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("attendance").alias("_total"))
     kept = rated if phases is None else rated.where(F.col("phase").isin(*phases))
-    joined = kept.join(sized(norms), "arena_id", "inner")
+    joined = kept.join(sized(norms, bound=arenas), "arena_id", "left")
+    # A venue has one capacity, so the deviation has the sign of this difference of integers.
+    over = F.col("attendance").cast("decimal(38,0)") * F.col("_n") - F.col("_total")
+    places = F.col("_n") * F.nullif(F.col("capacity"), F.lit(0))
     pct = F.col(RATE) * F.lit(100.0)
-    mean = F.col("_mean") * F.lit(100.0)
-    dev = pct - mean
-    direction = (
-        F.when(F.col(RATE).isNull() | dev.isNull(), F.lit(None).cast("string"))
-        .when(dev > 0, F.lit("above"))
-        .when(dev < 0, F.lit("below"))
-        .otherwise(F.lit("at"))
-    )
+    mean = F.col("_total").cast("double") * F.lit(100.0) / places.cast("double")
+    dev = over.cast("double") * F.lit(100.0) / places.cast("double")
+    direction = F.when(dev.isNotNull(), F.element_at(
+        F.array(*map(F.lit, ("below", "at", "above"))), F.signum(over).cast("int") + 2))
     return joined.select(
         "match_id", "match_date", "phase", "arena_id",
         F.col("official_name").alias("venue_name"),

@@ -18,9 +18,14 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
-def sized(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when its counted size allows, else unchanged."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+def sized(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+          bound: DataFrame | None = None) -> DataFrame:
+    """``dim`` marked for broadcast when its counted size allows, else unchanged.
+
+    For a ``dim`` that is computed from a large table, ``bound`` names a stored one with at least as
+    many rows (say, the venues for a figure per venue), which is counted in its place.
+    """
+    return F.broadcast(dim) if fits_broadcast(dim if bound is None else bound, max_rows) else dim
 
 
 def join_star(matches: DataFrame, arenas: DataFrame, key: str = "arena_id",

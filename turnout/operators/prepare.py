@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.text import is_blank
 from turnout.operators.joins import sized
+from turnout.sources.tables import run_folder
 
 
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -37,20 +37,19 @@ def assign_sequence(df: DataFrame, order_by: Sequence[Column], name: str = "matc
 
     Rows are range-partitioned on the full sort key, so even a date holding a large
     share of all rows is spread over many tasks, and sorted inside each partition.
-    The sorted partitions are checkpointed to the session's checkpoint folder so
+    The sorted partitions are written once to the session's shared work folder so
     that per-partition counts and row positions come from one fixed materialisation;
     a running total over the per-partition counts (one row per partition) gives each
     partition's offset.  Ties in ``order_by`` get consecutive numbers in arbitrary
     order, so callers pass a key that is unique up to identical rows.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # Without a number, adaptive execution fits the partitions to the size of the rows.
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order_by).sortWithinPartitions(*order_by)
     marked = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
-    # Persisting first lets the checkpoint write reuse the computed rows instead of
-    # running the whole plan a second time.
-    positioned = marked.checkpoint(eager=True)
-    marked.unpersist()
+        "_pos", F.monotonically_increasing_id())
+    path = run_folder(df.sparkSession, "numbered")
+    marked.write.parquet(path)
+    positioned = df.sparkSession.read.schema(marked.schema).parquet(path)
     counts = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -66,14 +65,16 @@ def assign_sequence(df: DataFrame, order_by: Sequence[Column], name: str = "matc
 
 
 def lookup_dimension(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str,
-                     take: Sequence[str], matched: str = "matched") -> DataFrame:
+                     take: Sequence[str], matched: str = "matched",
+                     bound: DataFrame | None = None) -> DataFrame:
     """Left join a cleaned name to dimension columns, tagging each row as matched or not.
 
     Equality is exact; a null name is unmatched.  Several dimension rows with the
     same name repeat the fact row (the fan-out the uniqueness check detects).
+    ``bound`` is as in :func:`turnout.operators.joins.sized`.
     """
     right = dim.select(F.col(right_on).alias("_lookup_key"), *take).withColumn(
         "_hit", F.lit(True))
-    joined = fact.join(sized(right), F.col(left_on) == F.col("_lookup_key"), "left")
+    joined = fact.join(sized(right, bound=bound), F.col(left_on) == F.col("_lookup_key"), "left")
     return joined.withColumn(matched, F.coalesce(F.col("_hit"), F.lit(False))).drop(
         "_lookup_key", "_hit")

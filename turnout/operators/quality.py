@@ -1,7 +1,6 @@
 """Data-quality operators.
 
-Each check returns a DataFrame of violations that is empty on success; only
-:func:`raise_on_failures` raises.  Checks are written as aggregates or joins so
+Each check returns a DataFrame of violations that is empty on success.  Checks are written as aggregates or joins so
 that they run distributed, and only counts or bounded samples reach the driver.
 """
 
@@ -69,18 +68,6 @@ def contract_violations(df: DataFrame, table_name: str, contract: Iterable[Colum
     )
 
 
-def rows_breaking_contract(df: DataFrame, contract: Iterable[ColumnRule]) -> DataFrame:
-    """Rows breaking at least one rule of the contract."""
-    broken = F.lit(False)
-    for rule in contract:
-        if rule.not_null:
-            broken = broken | F.col(rule.column).isNull()
-        if rule.max_length is not None:
-            broken = broken | F.coalesce(
-                F.char_length(F.col(rule.column)) > F.lit(rule.max_length), F.lit(False))
-    return df.where(broken)
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str], collect: str | None = None,
                    count_name: str = "copies", list_name: str | None = None) -> DataFrame:
     """Keys held by more than one row, with their row count and optionally the sorted
@@ -127,7 +114,7 @@ def apply_capacity_corrections(matches: DataFrame, arenas: DataFrame,
     """The venue table with proposed capacities applied and a ``corrected`` flag."""
     proposals = capacity_conflicts(matches, arenas, min_matches).select(
         "arena_id", "proposed_capacity")
-    joined = arenas.join(sized(proposals), "arena_id", "left")
+    joined = arenas.join(sized(proposals, bound=arenas), "arena_id", "left")
     return joined.select(
         "arena_id", "source_name", "official_name", "city", "country",
         F.coalesce("proposed_capacity", "capacity").alias("capacity"),
@@ -135,15 +122,6 @@ def apply_capacity_corrections(matches: DataFrame, arenas: DataFrame,
     )
 
 
-def raise_on_failures(report: DataFrame) -> list[dict]:
-    """Collect a small check report (one row per check) and raise if any check failed."""
-    rows = [r.asDict() for r in report.collect()]
-    failures = [r for r in rows if not r["passed"]]
-    if failures:
-        raise QualityGateError(failures)
-    return rows
-
-
 def export_lag(raw: DataFrame, min_lag_days: int = 60) -> DataFrame:
     """Per feed: rows with a valid match date, how many of them were exported at least
     ``min_lag_days`` after the match date (in the session time zone), and the largest lag.

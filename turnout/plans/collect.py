@@ -1,17 +1,15 @@
 """Saved schedule pages -> raw schedule rows.
 
-The tables of each page are extracted once (the only Python step), then the
-schedule table is chosen per page as the first table whose header names
-include every required column, and its body rows are emitted with the header
-names as columns.  Choosing uses a window over one page's rows; a page is one
-bounded document, so no group can grow with the data.
+The tables of each page are extracted once (the only Python step), which also finds the page's
+schedule table: the first whose header names include every required column.  Its body rows are
+emitted with the header names as columns, without any shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.sources.html_tables import extract_tables
@@ -26,68 +24,40 @@ SCHEDULE_HEADERS = {
 }
 
 
-def _has_all(required: Sequence[str]) -> Column:
-    need = F.array(*[F.lit(h) for h in required])
-    return F.size(F.array_except(need, F.col("headers"))) == 0
+def _per_page(pages: DataFrame, required: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per page: tables found, the chosen one's index and header names, and further aggregates."""
+    per_page = extract_tables(pages, required=required).groupBy("page_id").agg(
+        (F.max("table_index") + 1).cast("bigint").alias("tables_found"),
+        F.max("chosen").alias("table_index"),
+        F.max(F.when(_in_chosen(), F.col("headers"))).alias("columns"), *aggregates)
+    return pages.select("page_id").join(per_page, "page_id", "left").withColumn(
+        "tables_found", F.coalesce("tables_found", F.lit(0)))
 
 
-def mark_schedule_table(tables: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -> DataFrame:
-    """Add ``chosen``: the page's first table index whose headers include ``required``."""
-    page = Window.partitionBy("page_id")
-    first = F.min(F.when(_has_all(required), F.col("table_index"))).over(page)
-    return tables.withColumn("chosen", first)
+def _in_chosen() -> Column:
+    return F.col("table_index") == F.col("chosen")
 
 
-def select_schedule_table(pages: DataFrame, required: Sequence[str] = REQUIRED_HEADERS,
-                          tables: DataFrame | None = None) -> DataFrame:
+def select_schedule_table(pages: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -> DataFrame:
     """Per page: tables found, the chosen table's index and header names, and ``found``.
 
     Pages without a matching table (or without any table) are reported with
     ``found`` false instead of failing the run.
     """
-    t = extract_tables(pages) if tables is None else tables
-    per_page = (
-        mark_schedule_table(t, required)
-        .groupBy("page_id")
-        .agg(
-            F.count_distinct("table_index").alias("tables_found"),
-            F.first("chosen").alias("table_index"),
-            F.max_by(F.col("headers"), F.when(F.col("table_index") == F.col("chosen"), 1)
-                     .otherwise(0)).alias("_h"),
-        )
-    )
-    ids = pages.select("page_id")
-    return ids.join(per_page, "page_id", "left").select(
-        "page_id",
-        F.coalesce("tables_found", F.lit(0)).alias("tables_found"),
-        "table_index",
-        F.when(F.col("table_index").isNotNull(), F.col("_h")).alias("columns"),
-        F.col("table_index").isNotNull().alias("found"),
-    )
+    return _per_page(pages, required).select(
+        "page_id", "tables_found", "table_index", "columns",
+        F.col("table_index").isNotNull().alias("found"))
 
 
 def profile_extraction(pages: DataFrame, required: Sequence[str] = REQUIRED_HEADERS,
                        measure: str = "Attendance") -> DataFrame:
     """Per page: tables found, chosen table index and columns, its rows and rows with a measure."""
-    t = mark_schedule_table(extract_tables(pages), required)
-    in_chosen = (F.col("table_index") == F.col("chosen")) & F.col("row_index").isNotNull()
-    measure_cell = F.get(F.col("cells"), F.array_position(F.col("headers"), F.lit(measure)) - 1)
-    per_page = t.groupBy("page_id").agg(
-        F.count_distinct("table_index").alias("tables_found"),
-        F.first("chosen").alias("table_index"),
-        F.max_by(F.col("headers"), F.when(F.col("table_index") == F.col("chosen"), 1)
-                 .otherwise(0)).alias("_h"),
-        F.count_if(in_chosen).alias("rows"),
-        F.count_if(in_chosen & measure_cell.isNotNull()).alias("rows_with_measure"),
-    )
-    return pages.select("page_id").join(per_page, "page_id", "left").select(
-        "page_id",
-        F.coalesce("tables_found", F.lit(0)).alias("tables_found"),
-        "table_index",
-        F.when(F.col("table_index").isNotNull(), F.col("_h")).alias("columns"),
+    row = _in_chosen() & F.col("row_index").isNotNull()
+    return _per_page(pages, required, F.count_if(row).alias("rows"),
+                     F.count_if(row & cell(measure).isNotNull()).alias("rows_with_measure")).select(
+        "page_id", "tables_found", "table_index", "columns",
         F.coalesce("rows", F.lit(0)).alias("rows"),
-        F.coalesce("rows_with_measure", F.lit(0)).alias("rows_with_attendance"),
-    )
+        F.coalesce("rows_with_measure", F.lit(0)).alias("rows_with_attendance"))
 
 
 def cell(name: str) -> Column:
@@ -103,20 +73,12 @@ def collect_schedule(pages: DataFrame, required: Sequence[str] = REQUIRED_HEADER
     per schedule header.  Thousands separators are removed from attendance, the
     way table readers parse printed numbers.
     """
-    saved = pages.select("page_id", F.col("saved_at").alias("exported_at"))
-    rows = mark_schedule_table(extract_tables(pages), required).where(
-        (F.col("table_index") == F.col("chosen")) & F.col("row_index").isNotNull())
+    rows = extract_tables(pages, required=required, carry=["saved_at"]).where(
+        _in_chosen() & F.col("row_index").isNotNull())
     texts = [
         (F.regexp_replace(cell(h), ",", "") if c == "attendance" else cell(h)).alias(c)
         for h, c in SCHEDULE_HEADERS.items()
     ]
-    out = rows.select(F.col("page_id").alias("feed_id"), F.col("row_index").cast("bigint").alias("line_no"),
-                      "page_id", *texts)
-    return out.join(saved, "page_id", "left").select(
-        "feed_id", "line_no", "exported_at", *SCHEDULE_HEADERS.values())
-
-
-def preview_rows(raw: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of every source in position order."""
-    w = Window.partitionBy("feed_id").orderBy("line_no")
-    return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    return rows.select(
+        F.col("page_id").alias("feed_id"), F.col("row_index").cast("bigint").alias("line_no"),
+        F.col("saved_at").alias("exported_at"), *texts)

@@ -1,6 +1,6 @@
 """Blocking checks on the cleaned schedule and the gated build of the match fact.
 
-All eight checks are evaluated in two aggregates over the same cleaned rows;
+All eight checks are evaluated in one aggregate over the looked-up rows;
 only the eight counts and a few sample rows per failing check reach the
 driver.  Nothing is written unless every check passes.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +38,8 @@ def row_conditions() -> dict:
         "nonpositive_attendance": ok & (F.col("attendance") <= 0),
         "over_capacity": ok & (F.col("attendance") > F.col("capacity")),
         "unknown_phase": ok & (F.col("phase_order") == 0),
+        # A match gets as many rows, all with its id, as venues hold its venue's name.
+        "duplicate_match_id": ok & (F.col("name_holders") > 1),
     }
 
 
@@ -52,24 +53,13 @@ def gate_report(cleaned: DataFrame, expected_rows: int | None = None) -> DataFra
         F.lit(0) if expected_rows is None
         else F.when(F.col("_rows") != F.lit(expected_rows), F.lit(1)).otherwise(F.lit(0))
     ).cast("bigint")
-    row_checks = counts.select(F.explode(F.array(
+    return counts.select(F.explode(F.array(
         F.struct(F.lit(1).alias("check_order"), F.lit("row_count").alias("check_name"),
                  row_count.alias("violations")),
         *[F.struct(F.lit(i + 2).alias("check_order"), F.lit(name).alias("check_name"),
                    F.col(name).cast("bigint").alias("violations"))
           for i, name in enumerate(row_conditions())],
-    )).alias("c")).select("c.*")
-    dup = (
-        cleaned.where(_ok()).groupBy("match_id").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
-        .select(F.lit(8).alias("check_order"), F.lit("duplicate_match_id").alias("check_name"),
-                "violations")
-    )
-    return row_checks.unionByName(dup).select(
-        F.col("check_order").cast("int"), "check_name", "violations",
-        (F.col("violations") == 0).alias("passed"),
-    ).orderBy("check_order")
+    )).alias("c")).select("c.*").withColumn("passed", F.col("violations") == 0).orderBy("check_order")
 
 
 def fact_rows(cleaned: DataFrame) -> DataFrame:
@@ -92,15 +82,8 @@ class FactBuild:
 
 
 def _samples(cleaned: DataFrame, name: str, n: int) -> list[dict]:
-    conditions = row_conditions()
-    if name in conditions:
-        rows = cleaned.where(conditions[name]).limit(n).collect()
-    elif name == "duplicate_match_id":
-        dups = cleaned.where(_ok()).groupBy("match_id").count().where("count > 1").select("match_id")
-        rows = cleaned.join(dups.limit(n), "match_id", "left_semi").limit(n).collect()
-    else:
-        rows = []
-    return [r.asDict() for r in rows]
+    condition = row_conditions().get(name)
+    return [] if condition is None else [r.asDict() for r in cleaned.where(condition).limit(n).collect()]
 
 
 def build_fact(cleaned: DataFrame, dropped_without_attendance: DataFrame, out_dir: str | None = None,
@@ -116,7 +99,6 @@ def build_fact(cleaned: DataFrame, dropped_without_attendance: DataFrame, out_di
     unless ``raise_on_failure`` is false, :class:`QualityGateError` is raised;
     nothing is written either way.
     """
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     report = [r.asDict() for r in gate_report(cleaned, expected_rows).collect()]
     dropped = dropped_without_attendance.count()
     log.info("rows dropped for missing attendance: %d", dropped)

@@ -34,19 +34,15 @@ log = logging.getLogger(__name__)
 
 
 # Row-level checks whose failing rows cannot be loaded into the star.
-HOLD_BACK = ("unmatched_venue", "parse_failure", "null_attendance", "nonpositive_attendance")
+HOLD_BACK = ("unmatched_venue", "parse_failure", "null_attendance", "nonpositive_attendance",
+             "duplicate_match_id")
 
 
 def split_by_gate(cleaned: DataFrame, hold_back=HOLD_BACK) -> tuple[DataFrame, DataFrame]:
-    """(rows passing the ``hold_back`` checks with a unique match id, the other rows)."""
+    """(rows passing the ``hold_back`` checks, the other rows)."""
     conditions = row_conditions()
-    failing = reduce(lambda a, b: a | b, [F.coalesce(conditions[name], F.lit(False))
-                                          for name in hold_back])
-    dup_ids = (cleaned.where(F.col("match_id").isNotNull()).groupBy("match_id")
-               .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("match_id"))
-    flagged = cleaned.join(dup_ids.withColumn("_dup", F.lit(True)), "match_id", "left")
-    bad = failing | F.coalesce(F.col("_dup"), F.lit(False))
-    return flagged.where(~bad).drop("_dup"), flagged.where(bad).drop("_dup")
+    bad = reduce(lambda a, b: a | b, [F.coalesce(conditions[name], F.lit(False)) for name in hold_back])
+    return cleaned.where(~bad), cleaned.where(bad)
 
 
 def run_pipeline(pages: DataFrame, arenas: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:

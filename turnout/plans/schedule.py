@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.text import (
@@ -69,6 +69,17 @@ def number_matches(typed: DataFrame) -> DataFrame:
     return numbered.withColumn("match_id", F.when(F.col("parse_ok"), F.col("match_id")))
 
 
+def with_venues(rows: DataFrame, arenas: DataFrame) -> DataFrame:
+    """Typed rows looked up against the venue table by name.
+
+    ``name_holders`` says how many venues have the name; each of them gives a row.
+    """
+    same_name = Window.partitionBy("source_name")
+    named = arenas.withColumn("name_holders", F.count(F.lit(1)).over(same_name))
+    return lookup_dimension(rows, named, "venue", "source_name",
+                            ["arena_id", "capacity", "name_holders"], bound=arenas)
+
+
 def clean_schedule(raw: DataFrame, arenas: DataFrame,
                    levels: Sequence[str] = PHASE_LEVELS) -> DataFrame:
     """Raw schedule rows -> typed, keyed rows looked up against the venue table.
@@ -76,10 +87,8 @@ def clean_schedule(raw: DataFrame, arenas: DataFrame,
     No gate is applied: unparseable rows are kept with ``parse_ok`` false and
     unmatched venues with ``matched`` false, so the checks can count them.
     """
-    numbered = number_matches(typed_rows(raw, levels))
-    looked_up = lookup_dimension(numbered, arenas, "venue", "source_name",
-                                 ["arena_id", "capacity"])
-    return looked_up.select(*CLEAN_COLUMNS)
+    return with_venues(number_matches(typed_rows(raw, levels)), arenas).select(
+        *CLEAN_COLUMNS, "name_holders")
 
 
 def phase_labels(raw: DataFrame, levels: Sequence[str] = PHASE_LEVELS) -> DataFrame:

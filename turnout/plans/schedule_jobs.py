@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from turnout.functions.measures import ratio_half_even, round_half_up, fill_rate
 from turnout.functions.text import date_status, integer_status, is_blank, parse_date, to_integer
 from turnout.operators.prepare import assign_sequence, drop_missing, is_separator
-from turnout.operators.quality import duplicate_keys
+from turnout.operators.quality import QualityGateError, duplicate_keys, export_lag
 from turnout.plans import schedule
-from turnout.plans.fact import gate_report
-from turnout.sources.tables import read_table, spread
+from turnout.plans.fact import FactBuild, build_fact, gate_report
+from turnout.plans.warehouse import default_namespace_location
+from turnout.sources.storage import ensure_namespace, replace_table
+from turnout.sources.tables import read_table, run_folder, spread
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,14 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.clean_schedule(_raw(spark, data_dir), read_table(spark, data_dir, "arenas"))
+    return schedule.clean_schedule(_raw(spark, data_dir), read_table(spark, data_dir, "arenas")) \
+        .drop("name_holders")
+
+
+def _looked_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows without ids, for reports that show none: no sort and no checkpoint."""
+    return schedule.with_venues(schedule.typed_rows(_raw(spark, data_dir)),
+                                read_table(spark, data_dir, "arenas"))
 
 
 def cleaned_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +103,7 @@ def feed_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def unmatched_venue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned venue names with no venue row, and how many rows carry each."""
-    return _cleaned(spark, data_dir).where(~F.col("matched")).groupBy("venue").agg(
+    return _looked_up(spark, data_dir).where(~F.col("matched")).groupBy("venue").agg(
         F.count(F.lit(1)).alias("rows"))
 
 
@@ -120,14 +129,14 @@ def duplicate_match_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each of the eight blocking checks on the cleaned rows."""
-    return gate_report(_cleaned(spark, data_dir), expected_rows=None)
+    return gate_report(_looked_up(spark, data_dir), expected_rows=None)
 
 
 def fact_row_count_report(spark: SparkSession, data_dir: str, expected_rows: int | None = None) -> DataFrame:
     """Raw rows, cleaned match rows and those with attendance, against an optional total."""
     raw = _raw(spark, data_dir).select(
         F.lit(1).alias("_raw"), F.lit(False).alias("_ok"), F.lit(None).cast("bigint").alias("attendance"))
-    cleaned = _cleaned(spark, data_dir).select(
+    cleaned = _looked_up(spark, data_dir).select(
         F.lit(0).alias("_raw"), F.col("parse_ok").alias("_ok"), "attendance")
     both = raw.unionByName(cleaned)
     out = both.agg(
@@ -141,7 +150,7 @@ def fact_row_count_report(spark: SparkSession, data_dir: str, expected_rows: int
 
 
 def _rated_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _cleaned(spark, data_dir)
+    c = _looked_up(spark, data_dir)
     return c.where(F.col("parse_ok") & F.col("matched") & (F.col("capacity") > 0))
 
 
@@ -168,25 +177,51 @@ def reconcile_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("diff", diff).withColumn("agree", F.abs(diff) <= F.lit(0.1 + 1e-9))
 
 
+def _gated(spark: SparkSession, data_dir: str, **options) -> FactBuild:
+    raw = _raw(spark, data_dir)
+    cleaned = schedule.clean_schedule(raw, read_table(spark, data_dir, "arenas"))
+    dropped = raw.where(~is_separator(schedule.SEPARATOR_COLUMNS) & is_blank("attendance"))
+    return build_fact(cleaned, dropped, **options)
+
+
 def gated_fact(spark: SparkSession, data_dir: str, expected_rows: int | None = None) -> DataFrame:
     """Clean the raw schedule, run every blocking check and write the fact only if all pass.
 
     The fact rows are returned whether or not the gate passes; the check report is
     logged and nothing is written on failure.
     """
-    from turnout.plans.fact import build_fact
-    from turnout.sources.tables import run_folder
+    return _gated(spark, data_dir, out_dir=run_folder(spark, "fact"), expected_rows=expected_rows,
+                  raise_on_failure=False).rows
 
-    raw = _raw(spark, data_dir)
-    cleaned = schedule.clean_schedule(raw, read_table(spark, data_dir, "arenas"))
-    dropped = raw.where(~is_separator(schedule.SEPARATOR_COLUMNS) & is_blank("attendance"))
-    result = build_fact(cleaned, dropped, out_dir=run_folder(spark, "fact"),
-                        expected_rows=expected_rows, raise_on_failure=False)
-    return result.rows
+
+def publish_fact(spark: SparkSession, data_dir: str, table: str = "turnout.fact",
+                 expected_rows: int | None = None) -> int:
+    """Replace the catalog ``table`` with the fact built from the raw schedule; return its rows.
+
+    If a check fails, all that failed are logged, the job ends in a QualityGateError that names
+    them, and the table stays as it was.
+    """
+    rows = _gated(spark, data_dir, expected_rows=expected_rows).rows
+    namespace, name = table.split(".")
+    before = spark.catalog.currentDatabase()
+    try:
+        ensure_namespace(spark, namespace, default_namespace_location(spark, namespace))
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    replace_table(rows, namespace, name, f"{run_folder(spark, 'published')}/{name}")
+    return spark.table(table).count()
+
+
+def gate_outcome(spark: SparkSession, data_dir: str, expected_rows: int | None = None) -> DataFrame:
+    """Run :func:`publish_fact` and report how it ended, in one row."""
+    try:
+        ended = (False, [], publish_fact(spark, data_dir, expected_rows=expected_rows))
+    except QualityGateError as error:
+        ended = (True, [f["check_name"] for f in error.failures], 0)
+    return spark.createDataFrame(
+        [ended], "run_failed boolean, failed_checks array<string>, rows_published bigint")
 
 
 def late_export_report(spark: SparkSession, data_dir: str, min_lag_days: int = 60) -> DataFrame:
     """Per feed: dated rows, rows exported at least ``min_lag_days`` after the match, largest lag."""
-    from turnout.operators.quality import export_lag
-
     return export_lag(_raw(spark, data_dir), min_lag_days)

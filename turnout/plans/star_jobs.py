@@ -147,7 +147,7 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue and month: matches, attendance and mean fill rate over the latest
     version of each match."""
-    from turnout.plans.warehouse import latest_versions
+    from turnout.plans.versions import latest_versions
 
     matches, arenas = _star(spark, data_dir)
     return analytics.monthly_venue_trends(latest_versions(matches), arenas)

@@ -26,6 +26,8 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import deque
+from collections.abc import Sequence
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -50,9 +52,18 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
          "param", "source", "track", "wbr"}
 
 
+# A hidden element whose end tag is left out ends where one of these begins or ends.
+_GROUPS = {"thead", "tbody", "tfoot"}
+_ENDS_CELL = ({"td", "th", "tr", *_GROUPS}, {"td", "th", "tr", *_GROUPS, "table"})
+_ENDS_ROW = ({"tr", *_GROUPS}, {*_GROUPS, "table"})
+_ENDS_GROUP = (_GROUPS, {"table"})
+_IMPLIED_ENDS = {"td": _ENDS_CELL, "th": _ENDS_CELL, "tr": _ENDS_ROW, "table": (set(), set()),
+                 **dict.fromkeys(_GROUPS, _ENDS_GROUP)}
+
+
 def _span(attrs: dict, name: str) -> int:
     try:
-        return max(1, min(int(str(attrs.get(name, "1")).strip() or 1), 1000))
+        return max(1, int(str(attrs.get(name, "1")).strip() or 1))
     except ValueError:
         return 1
 
@@ -91,15 +102,30 @@ class TableCollector(HTMLParser):
         self.stack: list[_Table] = []
         self._skip_tag: str | None = None
         self._skip_depth = 0
+        self._skip_tables = 0  # open tables within the hidden element
+
+    def _ends_skip(self, tag: str, is_end: bool) -> bool:
+        """Whether ``tag`` closes the hidden element without being its end tag."""
+        if self._skip_tables or not self.stack:
+            return False
+        if self._skip_tag not in _IMPLIED_ENDS and self.stack[-1].cell is None:
+            return False
+        return tag in _IMPLIED_ENDS.get(self._skip_tag, _ENDS_CELL)[is_end]
 
     def handle_starttag(self, tag, attrs):
+        if self._skip_tag is not None and self._ends_skip(tag, is_end=False):
+            self._skip_tag = None
         if self._skip_tag is not None:
-            if tag == self._skip_tag:
-                self._skip_depth += 1
+            self._skip_depth += tag == self._skip_tag
+            self._skip_tables += tag == "table" and self._skip_tag != "table"
             return
         a = dict(attrs)
         if tag not in _VOID and _HIDDEN_STYLE.search(a.get("style") or ""):
-            self._skip_tag, self._skip_depth = tag, 1
+            if self.stack and tag in ("td", "th"):
+                self.stack[-1].close_cell()
+            elif self.stack and tag in _IMPLIED_ENDS and tag != "table":
+                self.stack[-1].close_row()
+            self._skip_tag, self._skip_depth, self._skip_tables = tag, 1, 0
             return
         if tag == "table":
             t = _Table()
@@ -123,11 +149,14 @@ class TableCollector(HTMLParser):
 
     def handle_endtag(self, tag):
         if self._skip_tag is not None:
-            if tag == self._skip_tag:
-                self._skip_depth -= 1
-                if self._skip_depth == 0:
+            if tag != self._skip_tag and self._ends_skip(tag, is_end=True):
+                self._skip_tag = None
+            else:
+                self._skip_depth -= tag == self._skip_tag
+                self._skip_tables -= tag == "table" and self._skip_tag != "table"
+                if not self._skip_depth:
                     self._skip_tag = None
-            return
+                return
         if not self.stack:
             return
         t = self.stack[-1]
@@ -156,14 +185,14 @@ def _clean_text(parts: list[str]) -> str | None:
 
 
 def _expand(rows: list[list[dict]]) -> list[list[str | None]]:
-    """Expand colspan and rowspan into a rectangular-ish grid of cell texts."""
+    """Expand colspan and rowspan into a grid of cell texts; a gap before a spanned column is null."""
     out: list[list[str | None]] = []
     pending: dict[int, tuple[str | None, int]] = {}  # column -> (text, rows still to fill)
     for row in rows:
         cells: list[str | None] = []
         col = 0
-        queue = list(row)
-        while queue or col in pending:
+        queue = deque(row)
+        while queue or max(pending, default=-1) >= col:
             if col in pending:
                 text, left = pending.pop(col)
                 cells.append(text)
@@ -171,7 +200,11 @@ def _expand(rows: list[list[dict]]) -> list[list[str | None]]:
                     pending[col] = (text, left - 1)
                 col += 1
                 continue
-            cell = queue.pop(0)
+            if not queue:
+                cells.append(None)
+                col += 1
+                continue
+            cell = queue.popleft()
             text = _clean_text(cell["text"])
             for _ in range(cell["colspan"]):
                 if cell["rowspan"] > 1:
@@ -216,45 +249,50 @@ def parse_tables(html: str) -> list[tuple[list[str], list[list[str | None]]]]:
 OUTPUT_ROWS_PER_BATCH = 4096
 
 
-def _extract_batches(id_col: str, html_col: str):
+def _extract_batches(id_col: str, html_col: str, required: frozenset[str], carry: list[str],
+                     carried: list[pa.Field]):
     out_schema = pa.schema([
         ("page_id", pa.int64()), ("table_index", pa.int32()), ("row_index", pa.int32()),
         ("headers", pa.list_(pa.string())), ("cells", pa.list_(pa.string())),
+        *([("chosen", pa.int32())] if required else []), *carried,
     ])
 
-    def empty():
-        return {name: [] for name in out_schema.names}
+    def batch_of(rows):
+        columns = zip(*rows, strict=True)
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, out_schema, strict=True)],
+                               schema=out_schema)
 
     def run(batches):
-        cols = empty()
+        rows = []
         for batch in batches:
-            ids = batch.column(id_col).to_pylist()
-            docs = batch.column(html_col).to_pylist()
-            for page_id, html in zip(ids, docs):
-                if html is None:
-                    continue
-                for t_index, (names, rows) in enumerate(parse_tables(html)):
-                    emitted = rows if rows else [None]
-                    for r_index, cells in enumerate(emitted):
-                        cols["page_id"].append(page_id)
-                        cols["table_index"].append(t_index)
-                        cols["row_index"].append(None if cells is None else r_index)
-                        cols["headers"].append(names)
-                        cols["cells"].append(cells)
-                if len(cols["page_id"]) >= OUTPUT_ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
-                    cols = empty()
-        if cols["page_id"]:
-            yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
+            columns = [batch.column(c).to_pylist() for c in (id_col, html_col, *carry)]
+            for page_id, html, *own in zip(*columns, strict=True):
+                tables = parse_tables(html) if html is not None else []
+                if required:
+                    own = [next((i for i, (names, _) in enumerate(tables) if required.issubset(names)),
+                                None), *own]
+                for t_index, (names, body) in enumerate(tables):
+                    for r_index, cells in enumerate(body or [None]):
+                        rows.append((page_id, t_index, None if cells is None else r_index, names, cells,
+                                     *own))
+                        if len(rows) == OUTPUT_ROWS_PER_BATCH:
+                            yield batch_of(rows)
+                            rows = []
+        if rows:
+            yield batch_of(rows)
 
     return run
 
 
-def extract_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
+def extract_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
+                   required: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Every table of every page in long form (see the module docstring).
 
-    Only the id and the document are shipped to the Python tasks.  Pages are
-    independent, so the job scales with the number of tasks.  Output batches hold
+    With ``required`` header names, each row also has ``chosen``: the index of the first table of
+    its page whose headers include them, or null.  ``carry`` names timestamp columns of the pages to
+    repeat on their rows.  Both spare later steps a shuffle by page.
+
+    Pages are independent, so the job scales with the number of tasks.  Output batches hold
     at most ``OUTPUT_ROWS_PER_BATCH`` table rows.  The input batch size is a
     session setting: for large documents bound it with
     ``spark.sql.execution.arrow.maxBytesPerBatch`` (or lower
@@ -263,8 +301,14 @@ def extract_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "h
     """
     # Ship the parser with the task instead of requiring this package on every executor.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    slim = pages.select(F.col(id_col).cast("bigint").alias(id_col), F.col(html_col).cast("string"))
-    return slim.mapInArrow(_extract_batches(id_col, html_col), TABLE_ROWS_SCHEMA)
+    slim = pages.select(F.col(id_col).cast("bigint").alias(id_col), F.col(html_col).cast("string"),
+                        *(F.col(c).cast("timestamp") for c in carry))
+    schema = T.StructType([*TABLE_ROWS_SCHEMA.fields,
+                           *([T.StructField("chosen", T.IntegerType())] if required else []),
+                           *(T.StructField(c, T.TimestampType()) for c in carry)])
+    carried = [pa.field(c, pa.timestamp("us", tz="UTC")) for c in carry]
+    return slim.mapInArrow(
+        _extract_batches(id_col, html_col, frozenset(required), list(carry), carried), schema)
 
 
 def scan_html(spark: SparkSession, path: str) -> DataFrame:

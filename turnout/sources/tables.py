@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,7 +69,4 @@ def work_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under :func:`work_dir` for one run of a writing job."""
-    path = f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"

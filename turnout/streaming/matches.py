@@ -1,27 +1,23 @@
 """Match rows arriving as a stream: the current match table and live utilization.
 
-Both jobs read match rows with Structured Streaming and keep their progress in
-a checkpoint folder, so a stopped query resumes where it left off:
-
-* :func:`start_current_table` upserts each micro-batch into the versioned
-  current table of :mod:`turnout.plans.warehouse`.  A batch writes the version
-  numbered after it, from the newest version before it, so a batch replayed
-  after a failure rewrites the same version from the same base and nothing is
-  applied twice.  An older row never replaces a newer version of its match.
-* :func:`start_venue_utilization` joins each batch to the static venue table and
-  keeps the utilization aggregates in the state store; each batch writes the
-  complete, small per-venue result as a new version and deletes the one it
-  wrote before.
+Both jobs keep their progress in a checkpoint folder, so a stopped query resumes where it left off:
+
+* :func:`start_current_table` adds each micro-batch to the store of :mod:`turnout.plans.versions`.
+  A batch that is replayed after a failure adds rows that are there already, which changes nothing.
+* :func:`start_venue_utilization` joins each batch to the static venue table and keeps the
+  utilization aggregates in the state store; each batch publishes the complete per-venue result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.operators import analytics
-from turnout.plans.warehouse import (
-    BUCKET_BITS, merge_into_current, superseded_versions, version_path)
+from turnout.plans.versions import add_versions
 from turnout.schemas import MATCH_RESULTS_SCHEMA
 
 
@@ -44,66 +40,32 @@ def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bo
     return writer.start()
 
 
-def _drop_versions(spark: SparkSession, root: str, made: list[int], doomed: list[int]) -> None:
-    """Delete those of ``doomed`` that this query wrote itself."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for v in [v for v in doomed if v in made]:
-        path = jvm.org.apache.hadoop.fs.Path(version_path(root, v))
-        path.getFileSystem(conf).delete(path, True)
-        made.remove(v)
-
-
 def start_current_table(matches: DataFrame, root: str, checkpoint: str,
-                        available_now: bool = False, name: str | None = None,
-                        bucket_bits: int = BUCKET_BITS) -> StreamingQuery:
-    """Start upserting a stream of match rows into the current table at ``root``.
-
-    Each batch writes a version holding only the match-id ranges it touches.
-    A version this query wrote is deleted once every range in it has a newer
-    copy in a version no newer than the previous batch's, so neither the table
-    nor the base a replayed batch reads changes, and a long-running stream does
-    not pile up folders.  Versions from earlier runs are left alone.
-    """
-    made: list[int] = []
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        merge_into_current(batch, root, version=version, bucket_bits=bucket_bits)
-        if version not in made:
-            made.append(version)
-        spark = batch.sparkSession
-        _drop_versions(spark, root, made, superseded_versions(spark, root, made, version - 1))
-
-    return _start(matches, upsert, checkpoint, "append", available_now, name)
+                        available_now: bool = False, name: str | None = None) -> StreamingQuery:
+    """Start adding a stream of match rows to the store at ``root``."""
+    return _start(matches, lambda batch, _: add_versions(batch, root), checkpoint, "append",
+                  available_now, name)
 
 
 def start_venue_utilization(matches: DataFrame, arenas: DataFrame, root: str, checkpoint: str,
                             available_now: bool = False, name: str | None = None) -> StreamingQuery:
     """Start maintaining venue utilization from a stream of match rows.
 
-    Every streamed row counts, repeats included.  The per-venue result (bounded
-    by the number of venues) is written whole after each batch to
-    ``root/version-<batch + 1>``.
+    Every streamed row counts, repeats included.  Each batch writes the result, which is bounded by
+    the number of venues, to a folder of its own under ``root``; :func:`read_latest` takes the one
+    published last.
     """
     figures = analytics.venue_utilization(matches, arenas)
-    made: list[int] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        batch.write.mode("overwrite").parquet(version_path(root, version))
-        if version not in made:
-            made.append(version)
-        _drop_versions(batch.sparkSession, root, made, [v for v in made if v < version])
+        batch.withColumn("published_at", F.current_timestamp()).write.parquet(
+            f"{root}/{uuid.uuid4().hex}")
 
     return _start(figures, publish, checkpoint, "complete", available_now, name)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete version written under ``root``."""
-    from turnout.plans.warehouse import complete_versions
-
-    versions = complete_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no complete version under {root}")
-    return spark.read.parquet(version_path(root, versions[-1]))
+    """The result published last under ``root``."""
+    results = spark.read.option("recursiveFileLookup", True).parquet(root)
+    last = results.agg(F.max("published_at").alias("published_at"))
+    return results.join(F.broadcast(last), "published_at").drop("published_at")
