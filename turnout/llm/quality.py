@@ -18,6 +18,8 @@ GOOD, ABSTAINS, POOR = 1, 0, -1
 LABELLERS = 6
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MARKS = b"!#$%&*+=<>@^_|~{}[]\\/"
+_PRIOR_LENGTH = 64
+_ONE_DIGIT = bytes.maketrans(b"123456789", b"000000000")
 _REPEATED = b"\x01\x02\x03"  # stands for a word equal to the one before it
 
 
@@ -68,22 +70,31 @@ def labeller_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
 
 
 def _marked(text: bytes) -> bytes:
-    """The text with repeated words marked, so that byte trigrams see them."""
+    """The text as trigrams should see it: repeated words marked, all digits alike."""
     words = text.split()
-    return b" ".join([b"", *(_REPEATED if a == b else b for a, b in zip([b"", *words], words))])
+    return b" ".join([b"", *(_REPEATED if a == b else b for a, b in zip([b"", *words], words))]
+                     ).translate(_ONE_DIGIT)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A weight per trigram bucket; a text's score is logistic in their mean."""
+    """A weight per trigram bucket; a text's score is logistic in their mean.
+
+    The share of good texts counts as much as _PRIOR_LENGTH bytes of text, so a few odd letters don't
+    condemn a short one.
+    """
 
     weights: np.ndarray  # (buckets, 1)
     slope: float
     cut: float
+    share: float
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        margin = self.slope * (mean_weights([_marked(t) for t in texts], self.weights)[:, 0]
-                               - self.cut)
+        marked = [_marked(t) for t in texts]
+        own = self.slope * (mean_weights(marked, self.weights)[:, 0] - self.cut)
+        length = np.array([len(t) for t in marked])
+        prior = np.log(self.share / (1 - self.share))
+        margin = (length * own + _PRIOR_LENGTH * prior) / (length + _PRIOR_LENGTH)
         return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
 
@@ -104,8 +115,8 @@ def fit_quality(docs: DataFrame, text: str = "text", sample_rows: int = 40_000,
     table = rows.groupBy(vote("text").alias("votes")).count().collect()  # at most 3 ** 6 rows
     patterns = np.array([r["votes"] for r in table], int).reshape(len(table), LABELLERS)
     counts = np.array([r["count"] for r in table], float)
-    posterior = dict(zip(map(tuple, patterns.tolist()),
-                         labeller_accuracies(patterns, counts)[0].tolist(), strict=True))
+    found, _, good_share = labeller_accuracies(patterns, counts)
+    posterior = dict(zip(map(tuple, patterns.tolist()), found.tolist(), strict=True))
     share = sample_rows / max(counts.sum(), 1)
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
 
@@ -141,13 +152,13 @@ def fit_quality(docs: DataFrame, text: str = "text", sample_rows: int = 40_000,
         place.alias("place")).agg(F.sum("good").alias("good"),
                                   F.sum(1 - F.col("good")).alias("poor")).orderBy("place").collect()
     if not seen:
-        return QualityModel(weights, 1.0, -1.0)
+        return QualityModel(weights, 1.0, -1.0, good_share)
     good, poor = (np.array([r[c] for r in seen]) for c in ("good", "poor"))
     wrong = 10 * np.r_[0, np.cumsum(good)] + np.r_[np.cumsum(poor[::-1])[::-1], 0]
     places = np.array([r["place"] for r in seen]) / 100
     edges = np.r_[places[0] - 1, (places[1:] + places[:-1]) / 2, places[-1] + 1]
     best = np.flatnonzero(wrong <= wrong.min() + 1e-9)
-    return QualityModel(weights, 8.0, float(edges[best[len(best) // 2]]))
+    return QualityModel(weights, 8.0, float(edges[best[len(best) // 2]]), good_share)
 
 
 def quality_score(model: QualityModel, text: Column, spark: SparkSession) -> Column:
