@@ -111,13 +111,14 @@ def _test_sets(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
                   item_id: str = "item_id", item_text: str = "text",
-                  block_bytes: int = 16_000_000) -> DataFrame:
+                  block_bytes: int = 16_000_000, shard_bytes: int = 4_000_000) -> DataFrame:
     """Each row as ``doc``, its ``words`` and the ``matches`` of ``window`` or more item words.
 
     A shorter item counts where it occurs whole.  Positions count words from 0.  Tasks search the
     texts they read, so nothing is shuffled; the benchmark is sent to them in blocks of about
-    ``block_bytes``.  Null texts have no words, and items without words match nothing.  Rows and
-    items that repeat count each; an empty table gives no rows, an empty benchmark no matches.
+    ``block_bytes``, and each suffix array covers about ``shard_bytes`` of text.  Null texts have no
+    words, and items without words match nothing.  Rows and items that repeat count each; an empty
+    table gives no rows, an empty benchmark no matches.
     """
     items = benchmark.where(F.col(item_text).isNotNull()).select(
         F.col(item_id).cast("string"), F.col(item_text).cast("string").cast("binary"))
@@ -128,7 +129,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
         @F.arrow_udf(f"struct<words: bigint, matches: {MATCHES}>")
         def search(column: pa.Array) -> pa.Array:
             lengths, matches = [], []
-            for _, some in slices([t or b"" for t in column.cast(pa.binary()).to_pylist()]):
+            texts = [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+            for _, some in slices(texts, shard_bytes):
                 n, found = shipped.value.search(some)
                 lengths += n
                 matches += found

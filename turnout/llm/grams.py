@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 
-def slices(texts: list[bytes], size: int = 4_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def slices(texts: list[bytes], size: int = 1_000_000) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of neighbouring texts of about ``size`` bytes, each with the place of its first."""
     start = total = 0
     for i, t in enumerate(texts):
