@@ -14,6 +14,7 @@ from turnout.llm import (
     quality,
     secrets,
 )
+from turnout.llm.rows import from_files
 from turnout.sources.tables import run_folder
 
 
@@ -70,3 +71,34 @@ def test_filters_keep_columns(spark, odd_rows):
     assert clean.columns == odd_rows.columns
     assert [r.doc_id for r in clean.collect() if r.text] == [] and clean.count() == 3
     assert quality.drop_poor(odd_rows).columns == odd_rows.columns
+
+
+@pytest.fixture()
+def paragraphs(spark, scratch):
+    """Texts read from files and split, so that several rows come from the same place in a file."""
+    # Made-up texts and credentials.
+    rows = [(1, "shared words of both texts\nnothing to hide here but a few plain remarks"),
+            (2, "shared words of both texts\ntoken=abcdef stands only in the second one")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/texts")
+    return spark.read.parquet(f"{scratch}/texts").select(
+        "doc_id", F.explode(F.split("text", "\n")).alias("text"))
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, near_dedup.drop_near_copies])
+def test_only_copies_go_from_split_texts(paragraphs, drop):
+    kept = [r.text for r in drop(paragraphs).collect()]
+    assert sorted(kept) == sorted({r.text for r in paragraphs.collect()}) and len(kept) == 3
+
+
+def test_secrets_of_split_texts(spark, paragraphs):
+    ledger = run_folder(spark, "ledger")
+    found = secrets.scan_versions(paragraphs, ledger).collect()
+    assert sorted((r.path, len(r.spans)) for r in found) == [(1, 0), (1, 0), (2, 0), (2, 1)]
+    assert spark.read.parquet(ledger).where(F.size("spans") > 0).count() == 1
+
+
+def test_files_read_twice(spark, scratch):
+    spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string").write.parquet(f"{scratch}/texts")
+    once, twice = spark.read.parquet(f"{scratch}/texts"), spark.read.parquet(*[f"{scratch}/texts"] * 2)
+    assert from_files(once) is once
+    assert twice.count() == 2 and exact_dedup.drop_copies(twice).count() == 1

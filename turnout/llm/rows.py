@@ -28,13 +28,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def from_files(docs: DataFrame) -> DataFrame:
-    """``docs`` if its rows are read from files and know their place, else stored and read back."""
+def _one_row_each(docs: DataFrame) -> bool:
+    """Whether ``docs`` is a table as read from one path, so that file and position are a key.
+
+    After a step such as ``explode`` or a join, several rows can come from the same place in a file,
+    and a file that is read by two paths gives its rows twice.
+    """
     try:
         docs.select("_metadata.row_index")
-        return docs
     except AnalysisException:
-        return stored(docs, "rows")
+        return False
+    plan = docs._jdf.queryExecution().analyzed()
+    return (plan.getClass().getSimpleName() == "LogicalRelation"
+            and plan.relation().location().rootPaths().size() == 1)
+
+
+def from_files(docs: DataFrame) -> DataFrame:
+    """``docs`` if it is a table as read from files, else stored and read back."""
+    return docs if _one_row_each(docs) else stored(docs, "rows")
 
 
 def with_row_id(docs: DataFrame) -> DataFrame:
