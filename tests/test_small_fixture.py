@@ -86,9 +86,7 @@ def test_anomalies_sample_deviation_and_order(star):
     z = {r.match_id: r.z_score for r in rows}
     assert z == {1: 0.59, 2: 0.71, 3: None, 4: 0.57, 5: None, 6: -1.15, 7: -0.71, 8: None}
     pct = {r.match_id: (r.fill_rate_pct, r.venue_avg_pct) for r in rows}
-    # The anomaly view rounds 100 * rate with the rate divided first, so 1833 of
-    # 2000 shows as 91.6 here and as 91.7 in the enriched table.
-    assert pct[1] == (99.5, 96.3) and pct[2] == (91.6, 83.3) and pct[8] == (75.0, 75.0)
+    assert pct[1] == (99.5, 96.3) and pct[2] == (91.7, 83.3) and pct[8] == (75.0, 75.0)
 
 
 def test_enriched_multiplies_before_dividing(star):

@@ -188,7 +188,7 @@ def anomalies_from(rated: DataFrame, arenas: DataFrame) -> DataFrame:
     out = scored.select(
         "match_id", "match_date", "phase", "home_team", "away_team",
         F.col("official_name").alias("venue_name"), "attendance",
-        round_half_up(F.col(RATE) * F.lit(100.0), 1).alias("fill_rate_pct"),
+        fill_rate_pct().alias("fill_rate_pct"),
         round_half_up(F.col("mean_rate") * F.lit(100.0), 1).alias("venue_avg_pct"),
         round_half_up(z, 2).alias("z_score"),
     )

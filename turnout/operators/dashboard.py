@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.measures import round_half_up, single_value
+from turnout.functions.measures import fill_rate_pct, round_half_up, single_value
 from turnout.operators.analytics import (
     RATE,
     rated_matches,
@@ -55,7 +55,6 @@ def fixed_deviation(matches: DataFrame, arenas: DataFrame,
     # A venue has one capacity, so the deviation has the sign of this difference of integers.
     over = F.col("attendance").cast("decimal(38,0)") * F.col("_n") - F.col("_total")
     places = F.col("_n") * F.nullif(F.col("capacity"), F.lit(0))
-    pct = F.col(RATE) * F.lit(100.0)
     mean = F.col("_total").cast("double") * F.lit(100.0) / places.cast("double")
     dev = over.cast("double") * F.lit(100.0) / places.cast("double")
     direction = F.when(dev.isNotNull(), F.element_at(
@@ -63,7 +62,7 @@ def fixed_deviation(matches: DataFrame, arenas: DataFrame,
     return joined.select(
         "match_id", "match_date", "phase", "arena_id",
         F.col("official_name").alias("venue_name"),
-        round_half_up(pct, 1).alias("fill_rate_pct"),
+        fill_rate_pct().alias("fill_rate_pct"),
         round_half_up(mean, 1).alias("venue_mean_pct"),
         round_half_up(dev, 1).alias("deviation_pts"),
         direction.alias("direction"),

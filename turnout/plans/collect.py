@@ -65,6 +65,13 @@ def cell(name: str) -> Column:
     return F.get(F.col("cells"), F.array_position(F.col("headers"), F.lit(name)) - 1)
 
 
+def schedule_texts() -> list[Column]:
+    """The cells of a schedule table's row under their raw column names, and attendance without
+    thousands separators."""
+    return [(F.regexp_replace(cell(h), ",", "") if c == "attendance" else cell(h)).alias(c)
+            for h, c in SCHEDULE_HEADERS.items()]
+
+
 def collect_schedule(pages: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -> DataFrame:
     """Pages -> raw schedule rows of each page's schedule table, separator rows kept.
 
@@ -75,10 +82,6 @@ def collect_schedule(pages: DataFrame, required: Sequence[str] = REQUIRED_HEADER
     """
     rows = extract_tables(pages, required=required, carry=["saved_at"]).where(
         _in_chosen() & F.col("row_index").isNotNull())
-    texts = [
-        (F.regexp_replace(cell(h), ",", "") if c == "attendance" else cell(h)).alias(c)
-        for h, c in SCHEDULE_HEADERS.items()
-    ]
     return rows.select(
         F.col("page_id").alias("feed_id"), F.col("row_index").cast("bigint").alias("line_no"),
-        F.col("saved_at").alias("exported_at"), *texts)
+        F.col("saved_at").alias("exported_at"), *schedule_texts())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.text import (
@@ -41,22 +41,24 @@ def chronological_order():
             F.col("feed_id").asc(), F.col("line_no").asc()]
 
 
-def typed_rows(raw: DataFrame, levels: Sequence[str] = PHASE_LEVELS) -> DataFrame:
-    """Raw rows with attendance, cleaned and typed, before numbering and lookup."""
-    kept = drop_missing(raw, ["attendance"])
-    attendance = to_integer("attendance")
-    match_date = parse_date("date")
-    return kept.select(
-        "feed_id", "line_no", "time", "score",
-        match_date.alias("match_date"),
+def cleaned_values(levels: Sequence[str] = PHASE_LEVELS) -> list[Column]:
+    """The cleaned columns of a raw schedule row; each is null if its own text doesn't parse."""
+    return [
+        F.col("feed_id"), F.col("line_no"), F.col("time"), F.col("score"),
+        parse_date("date").alias("match_date"),
         known_label("round", levels).alias("phase"),
         encode_ordinal("round", levels).alias("phase_order"),
         strip_trailing_code("home").alias("home_team"),
         strip_leading_code("away").alias("away_team"),
-        attendance.alias("attendance"),
+        to_integer("attendance").alias("attendance"),
         strip_marker("venue").alias("venue"),
-        (attendance.isNotNull() & match_date.isNotNull()).alias("parse_ok"),
-    )
+    ]
+
+
+def typed_rows(raw: DataFrame, levels: Sequence[str] = PHASE_LEVELS) -> DataFrame:
+    """Raw rows with attendance, cleaned and typed, before numbering and lookup."""
+    parsed = to_integer("attendance").isNotNull() & parse_date("date").isNotNull()
+    return drop_missing(raw, ["attendance"]).select(*cleaned_values(levels), parsed.alias("parse_ok"))
 
 
 def number_matches(typed: DataFrame) -> DataFrame:

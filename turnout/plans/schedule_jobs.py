@@ -14,6 +14,7 @@ from turnout.functions.measures import ratio_half_even, round_half_up, fill_rate
 from turnout.functions.text import date_status, integer_status, is_blank, parse_date, to_integer
 from turnout.operators.prepare import assign_sequence, drop_missing, is_separator
 from turnout.operators.quality import QualityGateError, duplicate_keys, export_lag
+from turnout.operators.spelling import closest_venues
 from turnout.plans import schedule
 from turnout.plans.fact import FactBuild, build_fact, gate_report
 from turnout.plans.warehouse import default_namespace_location
@@ -225,3 +226,9 @@ def gate_outcome(spark: SparkSession, data_dir: str, expected_rows: int | None =
 def late_export_report(spark: SparkSession, data_dir: str, min_lag_days: int = 60) -> DataFrame:
     """Per feed: dated rows, rows exported at least ``min_lag_days`` after the match, largest lag."""
     return export_lag(_raw(spark, data_dir), min_lag_days)
+
+
+def venue_suggestions(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """For every schedule venue name that no venue has, the closest known venue."""
+    unmatched = unmatched_venue_report(spark, data_dir).where(F.col("venue").isNotNull())
+    return closest_venues(unmatched, read_table(spark, data_dir, "arenas"), max_distance)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import analytics, dashboard, quality
+from turnout.operators import analytics, dashboard, effects, quality
+from turnout.plans.versions import latest_versions
 from turnout.schemas import ARENAS_CONTRACT, MATCH_RESULTS_CONTRACT
 from turnout.sources.tables import read_table
 
@@ -147,8 +148,6 @@ def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue and month: matches, attendance and mean fill rate over the latest
     version of each match."""
-    from turnout.plans.versions import latest_versions
-
     matches, arenas = _star(spark, data_dir)
     return analytics.monthly_venue_trends(latest_versions(matches), arenas)
 
@@ -161,3 +160,9 @@ def team_home_away_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_quartiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue: quartiles of the row fill rate."""
     return analytics.venue_rate_quartiles(*_star(spark, data_dir))
+
+
+def attendance_drivers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What venue, phase and teams each add to a match's fill rate, over the latest versions."""
+    matches, arenas = _star(spark, data_dir)
+    return effects.attendance_drivers(latest_versions(matches), arenas)

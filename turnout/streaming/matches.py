@@ -2,8 +2,8 @@
 
 Both jobs keep their progress in a checkpoint folder, so a stopped query resumes where it left off:
 
-* :func:`start_current_table` adds each micro-batch to the store of :mod:`turnout.plans.versions`.
-  A batch that is replayed after a failure adds rows that are there already, which changes nothing.
+* :func:`start_current_table` merges each micro-batch into the store of :mod:`turnout.plans.versions`.
+  A batch that is replayed after a failure brings rows that are there already, which changes nothing.
 * :func:`start_venue_utilization` joins each batch to the static venue table and keeps the
   utilization aggregates in the state store; each batch publishes the complete per-venue result.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnout.operators import analytics
-from turnout.plans.versions import add_versions
+from turnout.plans.versions import merge_matches
 from turnout.schemas import MATCH_RESULTS_SCHEMA
 
 
@@ -42,8 +42,8 @@ def _start(df: DataFrame, handler, checkpoint: str, mode: str, available_now: bo
 
 def start_current_table(matches: DataFrame, root: str, checkpoint: str,
                         available_now: bool = False, name: str | None = None) -> StreamingQuery:
-    """Start adding a stream of match rows to the store at ``root``."""
-    return _start(matches, lambda batch, _: add_versions(batch, root), checkpoint, "append",
+    """Start merging a stream of match rows into the store at ``root``."""
+    return _start(matches, lambda batch, _: merge_matches(batch, root), checkpoint, "append",
                   available_now, name)
 
 
