@@ -13,7 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.measures import fill_rate_pct, round_half_up, single_value
+from turnout.functions.measures import (
+    fill_rate_pct,
+    round_half_up,
+    rounded_mean,
+    safe_divide,
+    sellout_flag,
+    single_value,
+)
 from turnout.operators.analytics import (
     RATE,
     rated_matches,
@@ -39,6 +46,48 @@ def cross_filter_phases(matches: DataFrame, arenas: DataFrame,
     return trends_by_phase(rated_matches(kept, arenas))
 
 
+_SUMS = ("matches", "attended", "total_attendance", "rated", "fill_sum", "sellout_matches")
+
+
+def cross_filter_totals(matches: DataFrame, arenas: DataFrame) -> DataFrame:
+    """Totals from which :func:`answer_cross_filter` answers any choice of venues and phases.
+
+    There is a row for every venue, phase and team that occur together, and for each with any of the
+    three left out, which is then null.  With a team, a match counts once for each side that the team
+    is on.  Phases and teams must not be null themselves.
+    """
+    sides = F.array(F.struct(F.lit(None).cast("string").alias("team")),
+                    F.struct(F.col("home_team").alias("team")), F.struct(F.col("away_team").alias("team")))
+    rated = rated_matches(matches, arenas).select(
+        "arena_id", "phase", "phase_order", F.inline(sides), "attendance", "capacity", RATE)
+    finest = rated.groupBy("arena_id", "phase", "phase_order", "team").agg(
+        F.count(F.lit(1)).alias("matches"), F.count("attendance").alias("attended"),
+        F.coalesce(F.sum("attendance"), F.lit(0)).alias("total_attendance"), F.count(RATE).alias("rated"),
+        F.coalesce(F.sum(RATE), F.lit(0.0)).alias("fill_sum"),
+        F.sum(sellout_flag()).alias("sellout_matches"))
+    keys = [F.col(c) for c in ("arena_id", "phase", "phase_order", "team")]
+    arena, phase, order, team = keys
+    return finest.groupingSets([keys, [arena, team], [phase, order, team], [team]], *keys).agg(
+        *(F.sum(c).alias(c) for c in _SUMS))
+
+
+def answer_cross_filter(totals: DataFrame, by: str, arena_ids: Sequence[int] | None = None,
+                        phases: Sequence[str] | None = None) -> DataFrame:
+    """Figures per ``by`` ('arena_id', 'phase' or 'team') over the chosen venues and phases, from the
+    result of :func:`cross_filter_totals` alone.  None chooses all."""
+    chosen = F.col("team").isNotNull() if by == "team" else F.col("team").isNull()
+    for column, values in (("arena_id", arena_ids), ("phase", phases)):
+        if values is not None:
+            chosen = chosen & F.col(column).isin(*values)
+        else:
+            chosen = chosen & (F.col(column).isNotNull() if by == column else F.col(column).isNull())
+    keys = ["phase", "phase_order"] if by == "phase" else [by]
+    return totals.where(chosen).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in _SUMS)).select(
+        *keys, "matches", "total_attendance", "sellout_matches",
+        rounded_mean("total_attendance", "attended").alias("avg_attendance"),
+        round_half_up(100 * safe_divide("fill_sum", "rated"), 1).alias("avg_fill_rate_pct"))
+
+
 def fixed_deviation(matches: DataFrame, arenas: DataFrame,
                     phases: Sequence[str] | None = None) -> DataFrame:
     """Each match's fill rate against its venue's fixed mean, with signed deviation.
