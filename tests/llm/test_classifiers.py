@@ -36,7 +36,7 @@ def test_languages_of_new_texts(spark, languages):
 def test_texts_without_letters_are_undetermined(spark):
     frame = spark.createDataFrame([("aa", "kalo mitu"), ("bb", "schung ich")], "lang string, text string")
     model = language.fit_languages(frame)
-    odd = spark.createDataFrame([(None,), ("",), ("12 _ 34!",), ("\U0001f600",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 _ 34!",), ("\U0001f600",), ("² ½ ① Ⅷ",)], "text string")
     found = odd.select(language.predict_language(model, F.col("text"), spark).alias("p")).collect()
     assert {(f.p.lang, f.p.score) for f in found} == {("und", 0.0)}
 
@@ -66,6 +66,27 @@ def test_quality_without_labels(spark):
     assert len([i for i in kept if i >= 10_000]) <= 6
 
 
+def unspaced(r):
+    """Made-up text in a script without blanks."""
+    return "".join("".join(r.choice("のにはをたがでてとしれさいるあこ日本人大学生中国年") for _ in range(r.randint(8, 30)))
+                   + r.choice("。、") for _ in range(r.randint(2, 30)))
+
+
+@pytest.mark.parametrize("share", [0.02, 0.1, 0.5])
+@pytest.mark.parametrize("kind", ["unspaced", "excerpt"])
+def test_unusual_good_texts_stay(spark, kind, share):
+    r = random.Random(9)
+    rows = [(i, prose(i, r.randint(20, 300))) for i in range(600)]
+    few = int(720 * share / (1 - share))
+    rows += [(20_000 + i, unspaced(r) if kind == "unspaced" else prose(r.randrange(600), 6)) for i in range(few)]
+    rows += [(10_000 + i, junk(r)) for i in range(120)]
+    rated = quality.rate_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    kept = {x.doc.doc_id for x in rated if x.kept}
+    assert len([i for i in kept if i >= 20_000]) >= 0.95 * few
+    assert len([i for i in kept if i < 10_000]) >= 597
+    assert len([i for i in kept if 10_000 <= i < 20_000]) <= 6
+
+
 def test_accuracies_by_agreement():
     """Labellers that are wrong with known rates get about these rates back."""
     r = np.random.default_rng(1)

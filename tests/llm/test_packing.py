@@ -33,9 +33,11 @@ def test_pieces_hold_every_token_once(spark, stored_tables, tokenizer):
         assert [r.offset for r in own] == [0, *ends[:-1]] and ends[-1] <= 2048
 
 
-def test_words_apart_equal_the_whole_text(tokenizer):
-    whole, apart = Tokenizer.from_str(tokenizer), WordTokenizer(tokenizer, most_words=3)
-    texts = ["a  b\tc\r\n d", "x\x00y \x00 z", "漢字 ☃ İ \xdf", "don't can't", "​q \x85 r", ""]
+@pytest.mark.parametrize("control_text", [True, False])
+def test_words_apart_equal_the_whole_text(tokenizer, control_text):
+    whole, apart = Tokenizer.from_str(tokenizer), WordTokenizer(tokenizer, 3, control_text)
+    whole.encode_special_tokens = control_text
+    texts = ["a <|endoftext|>b\n<|startoftext|>  c<|endoftext|>", "a  b\tc\r\n d", "x\x00y \x00 z", "漢字 ☃ İ \xdf", "don't can't", "​q \x85 r", ""]
     for text in texts * 2:
         ids = whole.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(apart.encode([text])[0], "<u4").tolist() == ids

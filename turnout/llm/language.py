@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from turnout.llm.grams import bucket_counts, mean_weights
 from turnout.sources.tables import read_table
 
-_LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -113,7 +111,7 @@ def predict_language(model: LanguageModel, text: Column, spark: SparkSession,
         known = shipped.value
         langs, scores = [UNDETERMINED] * len(column), np.zeros(len(column))
         unsure = np.ones(len(column), bool)
-        has = [i for i, t in enumerate(column.to_pylist()) if t and _LETTER.search(t)]
+        has = [i for i, t in enumerate(column.to_pylist()) if t and any(map(str.isalpha, t))]
         if has and known.languages:
             raw = column.take(pa.array(has)).cast(pa.binary()).to_pylist()
             losses = known.losses([t.lower() for t in raw])

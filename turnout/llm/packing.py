@@ -87,7 +87,7 @@ def _pieces(batch: pa.RecordBatch, tokenizer: WordTokenizer, end: bytes, size: i
 
 def pack(docs: DataFrame, definition: str, capacities: Capacities = Capacities(),
          text: str = "text", carry: tuple[str, ...] = ("doc_id",), end_id: int = 0,
-         window: int = 8192) -> DataFrame:
+         window: int = 8192, control_text: bool = True) -> DataFrame:
     """Tokenize every document and place its pieces in sequences; nothing is cut but long ones.
 
     ``definition`` is the content of a tokenizer file.  Every document is its token ids and
@@ -100,6 +100,9 @@ def pack(docs: DataFrame, definition: str, capacities: Capacities = Capacities()
     emptiest sequences back into the next window.  No text is shuffled, a task's memory is
     bounded by its window, and a task that runs again replaces its own sequences whole.
 
+    Strings of control tokens inside a text are ordinary text; without ``control_text`` they become
+    those tokens, as tokenizers do by default.
+
     A null or empty text is one piece of one token.  Rows that repeat are packed each.  An empty
     table gives no rows.
     """
@@ -138,7 +141,7 @@ def pack(docs: DataFrame, definition: str, capacities: Capacities = Capacities()
         return packed, pool.take(pa.array(order[again]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(shipped.value)
+        tokenizer = word_tokenizer(shipped.value, control_text)
         names = count(TaskContext.get().partitionId() << 40)
         pool = None
         for batch in batches:
@@ -157,6 +160,6 @@ def pack(docs: DataFrame, definition: str, capacities: Capacities = Capacities()
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
     packed = pack(read_table(spark, data_dir, "documents"),
-                  tokenizer_definition("word_bpe_49k.json"))
+                  tokenizer_definition("word_bpe_49k.json"), control_text=False)
     return packed.select("doc.doc_id", "piece", "start", "length",
                          F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

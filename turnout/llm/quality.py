@@ -19,6 +19,8 @@ LABELLERS = 6
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MARKS = b"!#$%&*+=<>@^_|~{}[]\\/"
 _PRIOR_LENGTH = 64
+_LONG_RUN = 48  # bytes without a blank that no usual word has
+_PIECE = 12
 _ONE_DIGIT = bytes.maketrans(b"123456789", b"000000000")
 _REPEATED = b"\x01\x02\x03"  # stands for a word equal to the one before it
 
@@ -27,11 +29,16 @@ def _vote(value: float, good: float, poor: float) -> int:
     return GOOD if value <= good else POOR if value >= poor else ABSTAINS
 
 
+def _units(text: bytes) -> list[bytes]:
+    """The words of a text.  Scripts without blanks have none, so long runs count in pieces of them."""
+    return [w[i:i + _PIECE] for w in text.split() for i in range(0, len(w), _PIECE if len(w) > _LONG_RUN else len(w))]
+
+
 def votes(text: bytes) -> tuple[int, ...]:
-    """What each of the LABELLERS says; all abstain on fewer than eight words."""
-    words = text.split()
+    """What each of the LABELLERS says; all abstain on fewer than three words."""
+    words = _units(text)
     n = len(words)
-    if n < 8:
+    if n < 3:
         return (ABSTAINS,) * LABELLERS
     capitals = len(text) - len(text.translate(None, _CAPITALS))
     marks = len(text) - len(text.translate(None, _MARKS))
@@ -59,8 +66,9 @@ def labeller_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     said = np.stack([patterns == v for v in (POOR, ABSTAINS, GOOD)], axis=2).astype(float)
     rates = np.repeat([[[0.34, 0.16, 0.5]], [[0.01, 0.09, 0.9]]], patterns.shape[1], axis=1)
     share = 0.8
+    heard = np.array([1.0, 0.0, 1.0])  # who abstains says nothing about the text
     for _ in range(rounds):
-        log = np.einsum("clv,plv->cp", np.log(rates), said) + np.log([[1 - share], [share]])
+        log = np.einsum("clv,plv->cp", np.log(rates) * heard, said) + np.log([[1 - share], [share]])
         posterior = 1 / (1 + np.exp(np.clip(log[0] - log[1], -500, 500)))
         weight = np.stack([1 - posterior, posterior]) * counts
         rates = np.einsum("cp,plv->clv", weight, said) + 0.5

@@ -16,15 +16,16 @@ class WordTokenizer:
 
     This equals encoding the whole text for tokenizers that drop white space, such as the
     word-end BPE vocabularies; others are refused.  Ids come as little-endian unsigned 32-bit
-    numbers in ``bytes``.  The memory of words is emptied when it holds ``most_words``.
+    numbers in ``bytes``.  The memory of words is emptied when it holds ``most_words``.  Strings of
+    control tokens inside a text are ordinary text, unless ``control_text`` is false.
     """
 
-    def __init__(self, definition: str, most_words: int = _MOST_WORDS) -> None:
+    def __init__(self, definition: str, most_words: int = _MOST_WORDS, control_text: bool = True) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = control_text
         self._known: dict[str, bytes] = {}
         self._most = most_words
         self._gap = self._ids(_GAP)
@@ -62,9 +63,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, control_text: bool = True) -> WordTokenizer:
     """The tokenizer of this Python process, which later tasks find with the words it knows."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, control_text=control_text)
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
