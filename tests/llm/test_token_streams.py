@@ -107,10 +107,14 @@ def plain_alignments(rows, definition, model):
         for i, f in found.items()}
 
 
-@pytest.mark.parametrize("stretch", [40, 50_000])
-def test_alignments(docs, definition, model, stretch):
+FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+@pytest.mark.parametrize(("stretch", "block"), [(40, 500), (50_000, 1_000_000)])
+def test_alignments(docs, definition, model, stretch, block):
     aligned = align.align_tokens(docs, definition, model, stretch=stretch)
-    got = {r[0].doc_id: tuple(r[1:]) for r in align.link_counts(aligned, definition, model).collect()}
+    counts = align.link_counts(aligned, definition, model, block).select("doc", *FIGURES)
+    got = {r[0].doc_id: tuple(r[1:]) for r in counts.collect()}
     want = plain_alignments(ROWS, definition, model)
     assert got == want
     assert sum(w[2] > 0 for w in want.values()) > 12
@@ -150,7 +154,7 @@ def test_words_spell_texts():
 
     texts = [t or "" for t in TEXTS]
     found, codes, ends = words.cut_words(pa.array(TEXTS))
-    assert ["".join(found[c] for c in codes[a:b]) for a, b in zip(ends, ends[1:])] == texts
+    assert ["".join(found[c].as_py() for c in codes[a:b]) for a, b in zip(ends, ends[1:])] == texts
 
 
 def test_repeated_rows_count_in_links(docs, definition, model):

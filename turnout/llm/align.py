@@ -19,6 +19,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from turnout.llm.rows import stored
 from turnout.llm.token_files import byte_level_encoder
 from turnout.llm.tokens import tokenizer_definition
-from turnout.llm.words import Encoder, cut_words, encode_words, spread, text_slices
+from turnout.llm.words import Encoder, RememberingEncoder, cut_words, text_slices
 from turnout.sources.tables import read_table
 
 _SLICE = 6_000_000  # bytes of text that are tokenized at a time
@@ -100,9 +101,9 @@ def piece_encoder(model: bytes) -> Encoder:
 
 @dataclass(frozen=True)
 class Pair:
-    """Both tokenizers in one Python process, and the bytes of their tokens."""
+    """Both tokenizers in one Python process, with the words they know, and the bytes of their tokens."""
 
-    encoders: tuple[Encoder, Encoder]
+    encoders: tuple[RememberingEncoder, RememberingEncoder]
     sizes: tuple[np.ndarray, np.ndarray]
     joined: frozenset[str]  # characters that stand together in some piece
 
@@ -110,9 +111,8 @@ class Pair:
 @lru_cache(maxsize=1)
 def _pair(definition: str, model: bytes) -> Pair:
     encoders = byte_level_encoder(definition, control_text=True), piece_encoder(model)
-    sizes = tuple(np.array([len(b) for b in e.token_bytes]) for e in encoders)
     texts = [b.decode(errors="ignore") for b in encoders[1].token_bytes]
-    return Pair(encoders, sizes, frozenset(t[i:i + 2] for t in texts for i in range(len(t) - 1)))
+    return Pair(tuple(map(RememberingEncoder, encoders)), tuple(e.sizes for e in encoders), frozenset(t[i:i + 2] for t in texts for i in range(len(t) - 1)))
 
 
 def cut_places(text: str, size: int, joined: frozenset[str]) -> list[tuple[int, int]]:
@@ -133,18 +133,9 @@ def cut_places(text: str, size: int, joined: frozenset[str]) -> list[tuple[int,
 
 def _tokenize(a_texts: pa.Array, b_texts: pa.Array, pair: Pair) -> Iterator[tuple]:
     """Per text, its tokens of either kind, or None where tokens don't spell the text."""
-    found = []
-    for texts, encoder in zip((a_texts, b_texts), pair.encoders, strict=True):
-        if found and b_texts is a_texts:
-            words, codes, ends = cut
-        else:
-            words, codes, ends = cut = cut_words(texts)
-        ids, at, exact = encode_words(words, encoder)
-        counts = np.diff(at)[codes]
-        tokens = ids[spread(at[:-1][codes], counts)]
-        lost = np.r_[0, np.cumsum(~exact[codes])]
-        found.append((tokens, np.r_[0, np.cumsum(counts)][ends], np.diff(lost[ends]) == 0))
-    (a, a_at, a_good), (b, b_at, b_good) = found
+    a_words = cut_words(a_texts)
+    a, a_at, a_good = pair.encoders[0].encode(*a_words)
+    b, b_at, b_good = pair.encoders[1].encode(*(a_words if b_texts is a_texts else cut_words(b_texts)))
     for i in range(len(a_texts)):
         good = a_good[i] and b_good[i]
         yield (a[a_at[i]:a_at[i + 1]], b[b_at[i]:b_at[i + 1]]) if good else None
@@ -155,13 +146,24 @@ def _tokenize(a_texts: pa.Array, b_texts: pa.Array, pair: Pair) -> Iterator[tupl
 _ALIGNED = "a binary, b binary, cuts binary"
 
 
-def _numbers(raw: bytes) -> np.ndarray:
-    return np.frombuffer(raw, np.uint32)
+def _kind(sizes: tuple[np.ndarray, np.ndarray]) -> type[np.unsignedinteger]:
+    """The narrowest numbers that hold the ids of both vocabularies."""
+    return np.uint16 if max(map(len, sizes)) <= 1 << 16 else np.uint32
 
 
-def _packed(f: Fragment) -> tuple[bytes, bytes, bytes]:
-    """Tokens as 32-bit numbers; of each group, how many tokens of either kind it has."""
-    return f.a.tobytes(), f.b.tobytes(), np.diff(f.cuts, axis=0, prepend=0).astype(np.uint32).tobytes()
+def _packed(f: Fragment, kind: type[np.unsignedinteger]) -> tuple[bytes, bytes, bytes]:
+    """Both kinds of ids, and a bit for each token, first those of ``a``, that tells if it is the
+    last of its kind in a closed group."""
+    last = np.zeros(len(f.a) + len(f.b), bool)
+    last[f.cuts[:, 0] - 1] = last[len(f.a) + f.cuts[:, 1] - 1] = True
+    return f.a.astype(kind).tobytes(), f.b.astype(kind).tobytes(), np.packbits(last).tobytes()
+
+
+def _unpacked(a: bytes, b: bytes, cuts: bytes, kind: type[np.unsignedinteger]) -> tuple:
+    """Ids of both kinds and the rows of :attr:`Fragment.cuts`."""
+    a, b = np.frombuffer(a, kind), np.frombuffer(b, kind)
+    last = np.unpackbits(np.frombuffer(cuts, np.uint8), count=len(a) + len(b))
+    return a, b, np.c_[np.flatnonzero(last[:len(a)]), np.flatnonzero(last[len(a):])] + 1
 
 
 def align_tokens(docs: DataFrame, definition: str, model: bytes, text: str = "text",
@@ -169,9 +171,11 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, text: str = "te
     """Align the tokens of a byte-level BPE file and a sentencepiece BPE model in every document.
 
     Both tokenize a blank and the text.  Returns ``doc`` (a struct of the ``carry`` columns), the
-    ids ``a`` and ``b``, and ``cuts``: for each group, how many of either it has (all as unsigned
-    32-bit numbers).  Further columns say which batch of rows was tokenized together.  The result
-    is stored, as later steps read it more than once.
+    ids ``a`` and ``b`` (unsigned numbers of 16 bits, or 32 for larger vocabularies), and ``cuts``, a
+    bit for each token of ``a`` and then of ``b`` that is set where the token is the last of its kind
+    in a group.  ``batch`` and ``place`` tell rows apart; those of one
+    batch were tokenized together.  The result is stored, as later
+    steps read it more than once.
 
     Documents of more than ``stretch`` characters are cut into stretches, which tasks share.  A text
     that is null, empty, or that one of the tokenizers doesn't spell out has no tokens.  Every input
@@ -182,22 +186,24 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, text: str = "te
     rows = docs.select(F.struct(*(docs[c] for c in carry)).alias("doc"),
                        F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
-    short = f"doc {kind}, batch bigint, {_ALIGNED}"
+    short = f"doc {kind}, batch bigint, place int, {_ALIGNED}"
     parts = (f"doc {kind}, id bigint, place int, a_start bigint, b_start bigint, good boolean, "
              f"{_ALIGNED}")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, number = _pair(*shipped.value), TaskContext.get().partitionId() << 32
+        width = _kind(pair.sizes)
         for batch in batches:
             for some in text_slices(batch.column("text"), _SLICE):
                 texts = batch.column("text")[some]
                 spaced = pa.array([" " + t if t else "" for t in texts.to_pylist()], pa.string())
-                out = [(b"", b"", b"") if t is None else _packed(fragment(*t, 0, 0, pair.sizes))
+                out = [(b"", b"", b"") if t is None else _packed(fragment(*t, 0, 0, pair.sizes), width)
                        for t in _tokenize(spaced, spaced, pair)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc")[some], pa.array([number] * len(out), pa.int64()),
+                     pa.array(range(len(out)), pa.int32()),
                      *(pa.array(c, pa.binary()) for c in zip(*out, strict=True))],
-                    ["doc", "batch", "a", "b", "cuts"])
+                    ["doc", "batch", "place", "a", "b", "cuts"])
                 number += 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,8 +236,8 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, text: str = "te
                              strict=True)
                 for t, at in zip(_tokenize(own.column("a_text"), own.column("b_text"), pair), starts,
                                  strict=True):
-                    f = None if t is None else fragment(*t, *at, pair.sizes)
-                    out.append((t is not None, *((b"",) * 3 if t is None else _packed(f))))
+                    out.append((False, b"", b"", b"") if t is None else
+                               (True, *_packed(fragment(*t, *at, pair.sizes), _kind(pair.sizes))))
                 good, *packed = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [*(own.column(c) for c in ("doc", "id", "place", "a_start", "b_start")),
@@ -245,12 +251,11 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, text: str = "te
         first = group.slice(0, 1)
         packed = (b"",) * 3
         if good:
+            parts = [(r, *_unpacked(r["a"], r["b"], r["cuts"], _kind(sizes))) for r in group.to_pylist()]
             packed = _packed(reduce(lambda x, y: compose(x, y, sizes), (
-                Fragment(_numbers(r["a"]), _numbers(r["b"]), r["a_start"], r["b_start"],
-                         np.cumsum(_numbers(r["cuts"]).reshape(-1, 2), axis=0, dtype=np.int64))
-                for r in group.to_pylist())))
-        new = {"good": pa.array([good]), "place": pa.array([first["place"][0].as_py() // _BRANCHES],
-                                                           pa.int32()),
+                Fragment(a, b, r["a_start"], r["b_start"], cuts) for r, a, b, cuts in parts)), _kind(sizes))
+        place = first["place"][0].as_py() // _BRANCHES
+        new = {"good": pa.array([good]), "place": pa.array([place], pa.int32()),
                **{c: pa.array([p], pa.binary()) for c, p in zip(("a", "b", "cuts"), packed, strict=True)}}
         return pa.table([new.get(c, first[c]) for c in first.column_names], first.column_names)
 
@@ -263,7 +268,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, text: str = "te
     while most:
         tree = tree.groupBy("id", F.floor(F.col("place") / _BRANCHES)).applyInArrow(composed, parts)
         most //= _BRANCHES
-    alone = tree.select("doc", (-1 - F.col("id")).alias("batch"), "a", "b", "cuts")
+    alone = tree.select("doc", (-1 - F.col("id")).alias("batch"), "place", "a", "b", "cuts")
     return stored(found.unionByName(alone), "aligned")
 
 
@@ -278,7 +283,7 @@ def _links(group: pa.Table, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[np.nd
     """
     sides, ends = [], []
     for column, size in zip(("a", "b"), sizes, strict=True):
-        ids = _numbers(b"".join(group[column].to_pylist()))
+        ids = np.frombuffer(b"".join(group[column].to_pylist()), _kind(sizes))
         sides.append(ids)
         ends.append(np.cumsum(size[ids]))
     marks = np.zeros(int(ends[0][-1]) + 1 if len(ends[0]) else 0, np.uint8)
@@ -288,7 +293,7 @@ def _links(group: pa.Table, sizes: tuple[np.ndarray, np.ndarray]) -> tuple[np.nd
     kinds = marks[at]
     a, b = (side[np.cumsum(own) - own] for side, own in (
         (sides[0], (kinds & 1).astype(np.int64)), (sides[1], (kinds >> 1).astype(np.int64))))
-    tokens = np.cumsum([len(x) // 4 for x in group["a"].to_pylist()])
+    tokens = np.cumsum(pc.binary_length(group["a"]).to_numpy()) // _kind(sizes)().nbytes
     stops = np.r_[0, ends[0]][tokens]
     return a.astype(np.int64) << 32 | b, np.searchsorted(at, stops, "right")
 
@@ -300,72 +305,89 @@ def _written(n_a: int, n_b: int) -> list[bytes]:
             for i in range(n) for mark in marks]
 
 
-def _group_digests(group: pa.Table, n_a: int, n_b: int) -> list[str]:
-    """SHA-256 of each row's groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-    counts = _numbers(b"".join(group["cuts"].to_pylist())).reshape(-1, 2).astype(np.int64)
-    start = np.cumsum(counts.sum(1)) - counts.sum(1)
-    codes = np.empty(int(counts.sum()), np.int64)
-    for k, (column, first) in enumerate((("a", 0), ("b", 2 * n_a))):
-        place = spread(start + (counts[:, 0] if k else 0), counts[:, k])
-        codes[place] = first + 2 * _numbers(b"".join(group[column].to_pylist())).astype(np.int64)
-        codes[start + counts[:, :k + 1].sum(1) - 1] += 1
-    table, out, at = _written(n_a, n_b), [], 0
-    for a, b in zip(group["a"].to_pylist(), group["b"].to_pylist(), strict=True):
-        stop = at + (len(a) + len(b)) // 4
-        text = b"".join(map(table.__getitem__, codes[at:stop].tolist()))
-        out.append(hashlib.sha256(text[:-1]).hexdigest() if text else "")
-        at = stop
-    return out
-
-
-def link_counts(aligned: DataFrame, definition: str, model: bytes) -> DataFrame:
+def _digest(a: np.ndarray, b: np.ndarray, cuts: np.ndarray, table: list[bytes], n_a: int) -> str:
+    """SHA-256 of a document's groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+    before = np.r_[[[0, 0]], cuts]
+    sizes = np.diff(before, axis=0)
+    codes = np.empty(len(a) + len(b), np.int64)
+    codes[np.arange(len(a)) + np.repeat(before[:-1, 1], sizes[:, 0])] = 2 * a.astype(np.int64)
+    codes[np.arange(len(b)) + np.repeat(cuts[:, 0], sizes[:, 1])] = 2 * (n_a + b.astype(np.int64))
+    codes[cuts[:, 0] + before[:-1, 1] - 1] += 1
+    codes[cuts.sum(1) - 1] += 1
+    text = b"".join(map(table.__getitem__, codes.tolist()))
+    return hashlib.sha256(text[:-1]).hexdigest() if text else ""
+
+
+def link_counts(aligned: DataFrame, definition: str, model: bytes, block: int = 1_000_000) -> DataFrame:
     """Per document of :func:`align_tokens`: its tokens, groups and links, and how well known its
     links are in the whole corpus.
 
     ``n_best`` counts links that are the most frequent of their second id, ties included, and
     ``count_sum`` adds up how often each link occurs in the corpus.  Links are counted per batch of
-    documents before they are exchanged.  The totals come back to the batches that hold the link,
-    so no task ever needs those of all pairs.
+    documents before they are exchanged.  The totals go to the documents, which stay where they are:
+    in blocks of about ``block`` pairs of ids, so what a task holds is bounded for any vocabulary.
+    Each block adds its share to the figures of every document.
     """
     spark = aligned.sparkSession
     shipped = spark.sparkContext.broadcast((definition, model))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = _pair(*shipped.value).sizes
+    def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows that were tokenized together, as far as they come together."""
         for batch in batches:
             names = batch.column("batch").to_numpy()
             edges = np.flatnonzero(np.diff(names, prepend=names[0] - 1, append=names[-1] + 1))
             for start, stop in zip(edges, edges[1:], strict=False):
-                pairs, n = np.unique(_links(batch.slice(start, stop - start), sizes)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), names[start])), pa.array(pairs), pa.array(n)],
-                    ["batch", "link", "n"])
+                yield batch.slice(start, stop - start)
 
-    links = stored(aligned.select("batch", "a", "b").mapInArrow(
-        counted, "batch bigint, link bigint, n bigint"), "links")
-    totals = links.groupBy("link").agg(F.sum("n").alias("n"))
-    second = F.col("link").bitwiseAND(0xFFFFFFFF).alias("second")
-    most = totals.groupBy(second).agg(F.max("n").alias("most"))
-    known = totals.withColumn("second", second).join(most, "second").select(
-        "link", "n", (F.col("n") == F.col("most")).alias("best"))
-    known = links.select("batch", "link").join(known, "link")
-
-    def described(left: pa.Table, right: pa.Table) -> pa.Table:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = _pair(*shipped.value).sizes
-        links, ends = _links(left, sizes)
-        pairs, first = np.unique(right["link"].to_numpy(), return_index=True)
-        place = first[np.searchsorted(pairs, links)] if len(links) else np.empty(0, np.int64)
-        sums = [np.diff(np.r_[0, np.cumsum(right[c].to_numpy()[place].astype(np.int64))]
-                        [np.r_[0, ends]]) for c in ("best", "n")]
-        counts = [np.array([len(x) // width for x in left[c].to_pylist()], np.int64)
-                  for c, width in (("a", 4), ("b", 4), ("cuts", 8))]
-        return pa.table([left["doc"], *map(pa.array, [*counts, np.diff(ends, prepend=0), *sums]),
-                         pa.array(_group_digests(left, *map(len, sizes)), pa.string())], names)
+        for group in groups_of(batches):
+            pairs, n = np.unique(_links(group, sizes)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["link", "n"])
+
+    totals = aligned.select("batch", "a", "b").mapInArrow(counted, "link bigint, n bigint").groupBy(
+        "link").agg(F.sum("n").alias("n"))
+    second = F.col("link").bitwiseAND(0xFFFFFFFF).alias("second")
+    totals = stored(totals.withColumn("second", second), "links")
+    most = totals.groupBy("second").agg(F.max("n").alias("most"))
+    known = totals.join(most, "second").select("link", "n", (F.col("n") == F.col("most")).alias("best"))
 
     kind = aligned.schema["doc"].dataType.simpleString()
-    names = ["doc", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    schema = f"doc {kind}, {', '.join(f'{c} bigint' for c in names[1:-1])}, groups_sha256 string"
-    return aligned.groupBy("batch").cogroup(known.groupBy("batch")).applyInArrow(described, schema)
+    names = ["doc", "batch", "place", "n_a", "n_b", "n_groups", "groups_sha256", "n_links", "n_best", "count_sum"]
+    schema = (f"doc {kind}, batch bigint, place int, n_a bigint, n_b bigint, n_groups bigint, "
+              "groups_sha256 string, n_links bigint, n_best bigint, count_sum bigint")
+    blocks = max(1, -(-totals.count() // block))
+    passes = []
+    for k in range(blocks):
+        some = known.where(F.pmod(F.xxhash64("link"), F.lit(blocks)) == k).toArrow().sort_by("link")
+        table = spark.sparkContext.broadcast(tuple(some[c].to_numpy() for c in ("link", "best", "n")))
+
+        def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sizes, (pairs, *figures) = _pair(*shipped.value).sizes, table.value
+            texts, width = _written(*map(len, sizes)), _kind(sizes)
+            for group in groups_of(batches):
+                links, ends = _links(group, sizes)
+                at = np.minimum(np.searchsorted(pairs, links), len(pairs) - 1) if len(pairs) else links
+                here = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
+                sums = [np.diff(np.r_[0, np.cumsum(np.where(here, f[at] if len(f) else 0, 0), dtype=np.int64)]
+                                [np.r_[0, ends]]) for f in figures]
+                own = []
+                for packed in zip(*(group.column(c).to_pylist() for c in ("a", "b", "cuts")), strict=True):
+                    a, b, cuts = _unpacked(*packed, width)
+                    own.append((len(a), len(b), len(cuts), _digest(a, b, cuts, texts, len(sizes[0]))))
+                *counts, digests = zip(*own, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [group.column("doc"), group.column("batch"), group.column("place"),
+                     *(pa.array(c, pa.int64()) for c in counts), pa.array(digests, pa.string()),
+                     *(pa.array(c, pa.int64()) for c in (np.diff(ends, prepend=0), *sums))], names)
+
+        passes.append(stored(aligned.mapInArrow(described, schema), "link_figures"))
+        table.destroy()
+    if blocks == 1:
+        return passes[0].drop("batch", "place")
+    return reduce(DataFrame.unionByName, passes).groupBy("batch", "place").agg(
+        *(F.any_value(c).alias(c) for c in ("doc", *names[3:8])),
+        *(F.sum(c).alias(c) for c in names[8:])).drop("batch", "place")
 
 
 def document_alignments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

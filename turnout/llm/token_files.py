@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnout.llm.tokens import tokenizer_definition
-from turnout.llm.words import Encoder, cut_words, encode_words, spread, text_slices
+from turnout.llm.words import Encoder, RememberingEncoder, cut_words, text_slices
 from turnout.sources.tables import read_table, run_folder
 
-_SLICE = 16_000_000  # bytes of text that are encoded at a time
-_MOST_WORDS = 1_500_000
+_SLICE = 8_000_000  # bytes of text that are encoded at a time
 _WIDTH = 4  # bytes of an id
 
 
@@ -54,33 +53,6 @@ def byte_level_encoder(definition: str, control_text: bool = False) -> Encoder:
     return Encoder(lambda t: tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, tokens)
 
 
-class RememberingEncoder:
-    """Encodes texts and remembers the ids of words, as most words of a text came up before."""
-
-    def __init__(self, encoder: Encoder, most_words: int = _MOST_WORDS) -> None:
-        self._encoder, self._most = encoder, most_words
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in turn, and where those of each text begin and end."""
-        words, codes, ends = cut_words(texts)
-        if len(self._known) > self._most:
-            self._known.clear()
-        known = self._known
-        new = [w for w in words if w not in known]
-        ids, starts, exact = encode_words(new, self._encoder)
-        if not exact.all():
-            raise ValueError("the tokenizer loses part of the text")
-        raw, places = ids.tobytes(), (starts * 4).tolist()
-        known.update((w, raw[a:b]) for w, a, b in zip(new, places, places[1:], strict=False))
-        own = [known[w] for w in words]
-        counts = np.array([len(i) for i in own], np.int64) // 4
-        table = np.frombuffer(b"".join(own), np.uint32)
-        of_word = counts[codes]
-        found = table[spread((np.cumsum(counts) - counts)[codes], of_word)]
-        return found, np.r_[0, np.cumsum(of_word)][ends]
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> RememberingEncoder:
     """The encoder of this Python process, which later tasks find with the words it knows."""
@@ -92,7 +64,7 @@ def to_planes(ids: np.ndarray, bits: int = 8) -> list[bytes]:
     table = ids.astype("<u4").view(np.uint8).reshape(-1, _WIDTH)
     if bits == 1:
         table = np.packbits(np.unpackbits(table, axis=1, bitorder="little"), axis=0)
-    packer = zstandard.ZstdCompressor(level=3, write_checksum=True)
+    packer = zstandard.ZstdCompressor(level=1, write_checksum=True)
     return [packer.compress(np.ascontiguousarray(plane)) for plane in table.T]
 
 
@@ -160,7 +132,9 @@ def write_token_files(docs: DataFrame, path: str, definition: str, text: str = "
         for batch in batches:
             kind = batch.column("doc").type
             for some in text_slices(batch.column("text"), _SLICE):
-                ids, ends = encoder.encode(batch.column("text")[some])
+                ids, ends, spelled = encoder.encode(*cut_words(batch.column("text")[some]))
+                if not spelled.all():
+                    raise ValueError("the tokenizer loses part of a text")
                 names = batch.column("doc")[some].to_pylist()
                 ids = np.insert(ids, ends[1:], end)
                 starts = total + ends[:-1] + np.arange(len(names))
@@ -184,10 +158,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([
         T.StructField("doc", blocks.schema["documents"].dataType.elementType["doc"].dataType),
         T.StructField("part", T.IntegerType()), T.StructField("start", T.LongType()),
-        T.StructField("place", T.LongType()), T.StructField("whole", T.BooleanType()),
-        T.StructField("ids", T.BinaryType())])
+        T.StructField("place", T.LongType()), T.StructField("ids", T.BinaryType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch], complete: bool) -> Iterator[pa.RecordBatch]:
+        """Documents that lie in one block, or the pieces of those that don't."""
         for batch in batches:
             for i in range(batch.num_rows):
                 part, first, n, running = (batch.column(c)[i].as_py()
@@ -201,17 +175,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     doc = pa.concat_arrays([pa.nulls(1, doc.type), doc])
                     starts, lengths = [running, *starts], [None, *lengths]
                 places = [max(s - first, 0) for s in starts]
-                ids = [raw[4 * a:4 * b] for a, b in zip(places, [*places[1:], n], strict=True)]
+                own = [(k, a, b) for k, (a, b, n) in enumerate(zip(places, [*places[1:], n], lengths,
+                                                                    strict=True)) if (b - a == n) == complete]
                 yield pa.RecordBatch.from_arrays(
-                    [doc, pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()),
-                     pa.array([first + p for p in places], pa.int64()),
-                     pa.array([len(x) == 4 * (k or 0) for x, k in zip(ids, lengths, strict=True)]),
-                     pa.array(ids, pa.binary())], schema.names)
+                    [doc.take(pa.array([k for k, _, _ in own], pa.int64())),
+                     pa.array([part] * len(own), pa.int32()),
+                     pa.array([starts[k] for k, _, _ in own], pa.int64()),
+                     pa.array([first + a for _, a, _ in own], pa.int64()),
+                     pa.array([raw[4 * a:4 * b] for _, a, b in own], pa.binary())], schema.names)
 
-    pieces = blocks.mapInArrow(run, schema)
-    whole = pieces.where("whole").select("doc", "part", "start", "ids")
+    whole = blocks.mapInArrow(lambda b: read(b, True), schema).drop("place")
     # Only documents that cross the end of a block are exchanged.
-    cut = pieces.where("NOT whole").groupBy("part", "start").agg(
+    cut = blocks.mapInArrow(lambda b: read(b, False), schema).groupBy("part", "start").agg(
         F.any_value("doc", True).alias("doc"),
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY place)").alias("ids"))
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))  # one row per writing task
