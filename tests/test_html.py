@@ -157,3 +157,11 @@ def test_hidden_parts_without_end_tags_hide_only_themselves():
                       f"<tr {hide}><td>x<td>x<tr><td>d<td><span {hide}>x<td>e</tr>")
     assert [body for _, body in tables] == [
         [["a", "b", None], ["c", None, None], ["d", None, "e"]], [["next"]]]
+
+
+def test_huge_spans_are_limited():
+    # Made-up markup that claims far more columns and rows than it has.
+    html = ('<table><tr><th colspan="1000000000">a</th></tr><tr><td rowspan="99999999999">1</td><td>2</td></tr>'
+            "<tr><td>3</td></tr></table>")
+    (names, rows), = parse_tables(html)
+    assert len(names) == 1000 and [r[:3] for r in rows] == [["1", "2", None], ["1", "3", None]]
