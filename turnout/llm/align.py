@@ -30,7 +30,8 @@ from turnout.llm.tokens import tokenizer_definition
 from turnout.llm.words import Encoder, RememberingEncoder, cut_words, text_slices
 from turnout.sources.tables import read_table
 
-_SLICE = 6_000_000  # bytes of text that are tokenized at a time
+_SLICE = 3_000_000  # bytes of text that are tokenized at a time
+_KNOWN_WORDS = 400_000  # words that each tokenizer of a process remembers
 _BRANCHES = 8  # fragments that one composition takes
 
 
@@ -112,7 +113,8 @@ class Pair:
 def _pair(definition: str, model: bytes) -> Pair:
     encoders = byte_level_encoder(definition, control_text=True), piece_encoder(model)
     texts = [b.decode(errors="ignore") for b in encoders[1].token_bytes]
-    return Pair(tuple(map(RememberingEncoder, encoders)), tuple(e.sizes for e in encoders), frozenset(t[i:i + 2] for t in texts for i in range(len(t) - 1)))
+    return Pair(tuple(RememberingEncoder(e, _KNOWN_WORDS) for e in encoders), tuple(e.sizes for e in encoders),
+                frozenset(t[i:i + 2] for t in texts for i in range(len(t) - 1)))
 
 
 def cut_places(text: str, size: int, joined: frozenset[str]) -> list[tuple[int, int]]:
