@@ -164,4 +164,4 @@ def test_huge_spans_are_limited():
     html = ('<table><tr><th colspan="1000000000">a</th></tr><tr><td rowspan="99999999999">1</td><td>2</td></tr>'
             "<tr><td>3</td></tr></table>")
     (names, rows), = parse_tables(html)
-    assert len(names) == 1000 and [r[:3] for r in rows] == [["1", "2", None], ["1", "3", None]]
+    assert len(names) == 65_534 and [r[:3] for r in rows] == [["1", "2", None], ["1", "3", None]]

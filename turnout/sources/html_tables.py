@@ -61,12 +61,12 @@ _IMPLIED_ENDS = {"td": _ENDS_CELL, "th": _ENDS_CELL, "tr": _ENDS_ROW, "table": (
                  **dict.fromkeys(_GROUPS, _ENDS_GROUP)}
 
 
-_MOST_SPANNED = {"colspan": 1000, "rowspan": 65534}  # as browsers limit them
+_MOST_SPANNED = 65_534  # columns or rows; a cell that claims more would only fill the task's memory
 
 
 def _span(attrs: dict, name: str) -> int:
     try:
-        return min(max(1, int(str(attrs.get(name, "1")).strip() or 1)), _MOST_SPANNED[name])
+        return min(max(1, int(str(attrs.get(name, "1")).strip() or 1)), _MOST_SPANNED)
     except ValueError:
         return 1
 
