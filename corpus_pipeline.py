@@ -36,7 +36,8 @@ def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, placed in sequences."""
-    return pack(docs, tokenizer_definition("word_bpe_49k.json")).select("doc.doc_id", "*").drop("doc")
+    packed = pack(docs, tokenizer_definition("word_bpe_49k.json"), most_words=300_000)
+    return packed.select("doc.doc_id", "*").drop("doc")
 
 
 STAGES = [

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnout.llm.tokens import WordTokenizer, tokenizer_definition, word_tokenizer
+from turnout.llm.tokens import MOST_WORDS, WordTokenizer, tokenizer_definition, word_tokenizer
 from turnout.sources.tables import read_table
 
 
@@ -87,7 +87,8 @@ def _pieces(batch: pa.RecordBatch, tokenizer: WordTokenizer, end: bytes, size: i
 
 def pack(docs: DataFrame, definition: str, capacities: Capacities = Capacities(),
          text: str = "text", carry: tuple[str, ...] = ("doc_id",), end_id: int = 0,
-         window: int = 8192, control_text: bool = True) -> DataFrame:
+         window: int = 8192, control_text: bool = True,
+         most_words: int = MOST_WORDS) -> DataFrame:
     """Tokenize every document and place its pieces in sequences; nothing is cut but long ones.
 
     ``definition`` is the content of a tokenizer file.  Every document is its token ids and
@@ -103,6 +104,8 @@ def pack(docs: DataFrame, definition: str, capacities: Capacities = Capacities()
     Strings of control tokens inside a text are ordinary text; without ``control_text`` they become
     those tokens, as tokenizers do by default.
 
+    Python processes remember the ids of up to about ``most_words`` words, also after the job.
+
     A null or empty text is one piece of one token.  Rows that repeat are packed each.  An empty
     table gives no rows.
     """
@@ -141,7 +144,7 @@ def pack(docs: DataFrame, definition: str, capacities: Capacities = Capacities()
         return packed, pool.take(pa.array(order[again]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(shipped.value, control_text)
+        tokenizer = word_tokenizer(shipped.value, control_text, most_words)
         names = count(TaskContext.get().partitionId() << 40)
         pool = None
         for batch in batches:

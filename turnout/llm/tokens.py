@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 _GAP = "\x00"
-_MOST_WORDS = 1_500_000
+MOST_WORDS = 1_500_000
 
 
 class WordTokenizer:
@@ -20,7 +20,7 @@ class WordTokenizer:
     control tokens inside a text are ordinary text, unless ``control_text`` is false.
     """
 
-    def __init__(self, definition: str, most_words: int = _MOST_WORDS, control_text: bool = True) -> None:
+    def __init__(self, definition: str, most_words: int = MOST_WORDS, control_text: bool = True) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
@@ -63,9 +63,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str, control_text: bool = True) -> WordTokenizer:
+def word_tokenizer(definition: str, control_text: bool = True, most_words: int = MOST_WORDS) -> WordTokenizer:
     """The tokenizer of this Python process, which later tasks find with the words it knows."""
-    return WordTokenizer(definition, control_text=control_text)
+    return WordTokenizer(definition, most_words, control_text)
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
