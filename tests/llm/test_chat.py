@@ -38,7 +38,7 @@ def made_up_turns():
             rows.append((conv, turn, "user" if turn % 2 == 0 else "assistant", text))
             text = r.choice(["yes", "no", *ODD])
     rows += [(100, None, "assistant", "first"), (100, 0, None, "no role"), (100, 0, "sys\ntem", "x"),
-             (100, 0, "user", "x"), (None, 0, "assistant", "no id")]
+             (100, 0, "a\\n\\\n<\\s>", "x"), (100, 0, "user", "x"), (None, 0, "assistant", "no id")]
     return rows
 
 
@@ -47,8 +47,7 @@ def test_reads_back(spark, definition):
     frame = spark.createDataFrame(rows, TURNS).withColumn("conversation", F.lit("clash"))
     got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256)
            for r in formatted_conversations(frame, definition).collect()}
-    want = chats([(c, t, (role or "").replace("\n", " "), text) for c, t, role, text in rows])
-    assert got == want
+    assert got == chats(rows)
 
 
 def test_no_conversations(spark, definition):

@@ -130,13 +130,13 @@ def test_best_segments_by_trying_all():
         if at == 5:
             yield 0.0
         for end in range(at + 1, 6):
-            for label in range(labels if end > at + 1 else labels):
+            for label in range(labels):
                 own = scores[at, end - 1 - at, label]
                 if np.isfinite(own):
                     yield from (own + model.follows[before, label] + x for x in every(end, label))
 
     total, before = 0.0, 0
-    for start, end, label in model.best(features):
+    for start, end, label in model.best([features[:2], features[2:]], 5):
         total += scores[start, end - 1 - start, label] + model.follows[before, label]
         before = label
     assert total == pytest.approx(max(every(0, 0)))

@@ -30,11 +30,16 @@ def unescape(text: str) -> str:
 
 
 def marks(role: str) -> tuple[str, str]:
-    """What stands before and after a turn's text.  Line breaks in a role become blanks."""
-    name = escape(role.replace("\n", " "))
+    """What stands before and after a turn's text.  A line break in a role is written ``\\n``."""
+    name = escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
     return (f"[INST]{name}\n", "[/INST]") if role == "user" else (f"<s>{name}\n", "</s>")
 
 
+def role_of(name: str) -> str:
+    """The role that :func:`marks` wrote as ``name``."""
+    return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(name))
+
+
 TREE = """sequence_id bigint, ids binary, position_ids binary,
     turns array<struct<start: int, end: int, loss_start: int, loss_end: int,
                        attends: array<struct<start: int, end: int>>>>,
@@ -170,7 +175,7 @@ def read_back(trees: DataFrame, definition: str) -> DataFrame:
                     masks = [by_start[s["start"]] for s in spans]
                     out.append({
                         "conversation": leaf["conversation"], "formatted": text,
-                        "turns": [{"role": unescape(r), "text": unescape(t)}
+                        "turns": [{"role": role_of(r), "text": unescape(t)}
                                   for r, t in _TURN.findall(text)],
                         "learned": [unescape(encoder.decode(ids[m["loss_start"]:m["loss_end"]]))
                                     for m in masks if m["loss_end"] > m["loss_start"]]})

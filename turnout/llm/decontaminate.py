@@ -23,17 +23,21 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-def _rows_as_bytes(ids: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` words from each position on, as strings that sort as the words do."""
-    rows = ids[at[:, None] + np.arange(size)].astype(">u4")
-    return np.ascontiguousarray(rows).view(f"S{4 * size}").ravel()
+def _rows_as_bytes(ids: np.ndarray, at: np.ndarray, size: int,
+                   before: np.ndarray | int) -> np.ndarray:
+    """The ``size`` words from each position on, then ``before``, as strings that sort likewise."""
+    rows = np.empty((len(at), size + 1), ">u4")
+    for i in range(size):
+        rows[:, i] = ids[at + i]
+    rows[:, size] = before
+    return rows.view(f"S{4 * size + 4}").ravel()
 
 
 class TestSet:
     """Items of a benchmark, ready to be searched for in training text."""
 
     def __init__(self, items: list[tuple[str | None, bytes]], window: int) -> None:
-        self.names = [name for name, _ in items]
+        self.names = pa.array([name for name, _ in items], pa.string())
         self.vocabulary: dict[bytes, int] = {}
         known, ids, owner, begin, suffixes = self.vocabulary, [0], [0], [0], {}
         for i, (_, text) in enumerate(items):
@@ -49,7 +53,7 @@ class TestSet:
         self.begin = np.array(begin)
         self.suffixes = {size: np.concatenate(s) for size, s in suffixes.items()}
 
-    def search(self, texts: list[bytes]) -> tuple[list[int], list[list[dict]]]:
+    def search(self, texts: list[bytes]) -> pa.StructArray:
         """Words of each text, and its longest verbatim matches with the items.
 
         The texts form one shard.  Its suffix array holds those suffixes that begin with words of
@@ -65,35 +69,45 @@ class TestSet:
         ids = np.concatenate(parts)
         starts = np.cumsum([1, *(n + 1 for n in lengths)])
         gaps = np.flatnonzero(ids == 0)
-        out: list[list[dict]] = [[] for _ in texts]
+        found = [np.zeros((5, 0), np.int64)]  # text, item, start, start in the item, length
         for size, tests in self.suffixes.items():
             long = np.flatnonzero(np.diff(gaps) > size)
             runs = gaps[long + 1] - gaps[long] - size  # suffixes in each run of known words
             at = np.repeat(gaps[long] + 1 - (np.cumsum(runs) - runs), runs) + np.arange(runs.sum())
             if not len(at):
                 continue
-            keys = _rows_as_bytes(ids, at, size)
+            # Equal windows are ordered by the word before them.  Where that word is the same in the
+            # item, the match is part of a longer one, and a range of the array is passed over.
+            keys = _rows_as_bytes(ids, at, size, ids[at - 1])
             order = np.argsort(keys, kind="stable")
             array, keys = at[order], keys[order]
-            wanted = _rows_as_bytes(self.ids, tests, size)
-            low, high = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
+            before = self.ids[tests - 1]
+            low = np.searchsorted(keys, _rows_as_bytes(self.ids, tests, size, 0))
+            high = np.searchsorted(keys, _rows_as_bytes(self.ids, tests, size, 2**32 - 1), "right")
+            own = _rows_as_bytes(self.ids, tests, size, before)
+            pass_from = np.where(before == 0, low, np.searchsorted(keys, own))
+            pass_to = np.where(before == 0, low, np.searchsorted(keys, own, "right"))
+            low, high = np.concatenate([low, pass_to]), np.concatenate([pass_from, high])
             n = high - low
-            test = np.repeat(tests, n)
+            test = np.repeat(np.concatenate([tests, tests]), n)
             place = array[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-            before = self.ids[test - 1]
-            new = (before == 0) | (before != ids[place - 1])  # else part of a longer match
-            test, place = test[new], place[new]
             length, going = np.full(len(test), size), np.arange(len(test))
             while len(going):
                 following = self.ids[test[going] + length[going]]
                 going = going[(following != 0) & (following == ids[place[going] + length[going]])]
                 length[going] += 1
             text = np.searchsorted(starts, place, "right") - 1
-            for d, t, p, k in zip(text.tolist(), test.tolist(), place.tolist(), length.tolist(),
-                                  strict=True):
-                out[d].append({"item": self.names[self.owner[t]], "start": p - int(starts[d]),
-                               "item_start": t - int(self.begin[t]), "length": k})
-        return lengths, out
+            found.append(np.stack([text, self.owner[test], place - starts[text],
+                                   test - self.begin[test], length]))
+        text, item, *numbers = np.concatenate(found, axis=1)
+        order = np.argsort(text, kind="stable")
+        matches = pa.StructArray.from_arrays(
+            [self.names.take(pa.array(item[order])), *(pa.array(x[order]) for x in numbers)],
+            ["item", "start", "item_start", "length"])
+        ends = np.cumsum([0, *np.bincount(text, minlength=len(texts))])
+        return pa.StructArray.from_arrays(
+            [pa.array(lengths, pa.int64()),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), matches)], ["words", "matches"])
 
 
 def _test_sets(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[TestSet]:
@@ -128,17 +142,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
 
         @F.arrow_udf(f"struct<words: bigint, matches: {MATCHES}>")
         def search(column: pa.Array) -> pa.Array:
-            lengths, matches = [], []
             texts = [t or b"" for t in column.cast(pa.binary()).to_pylist()]
-            for _, some in slices(texts, shard_bytes):
-                n, found = shipped.value.search(some)
-                lengths += n
-                matches += found
-            kind = pa.struct([("item", pa.string()), ("start", pa.int64()),
-                              ("item_start", pa.int64()), ("length", pa.int64())])
-            return pa.StructArray.from_arrays(
-                [pa.array(lengths, pa.int64()), pa.array(matches, pa.list_(kind))],
-                ["words", "matches"])
+            return pa.concat_arrays([shipped.value.search(some)
+                                     for _, some in slices(texts, shard_bytes)] or
+                                    [shipped.value.search([])])
 
         return search(F.col("doc")[text].cast("string"))
 
@@ -160,11 +167,16 @@ def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words inside benchmark passages, and the items these come from."""
     found = find_overlaps(read_table(spark, data_dir, "documents"),
                           read_table(spark, data_dir, "benchmark"))
-    hit = F.size(F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(
-        m["start"], m["start"] + m["length"] - 1)))))
+    spans = F.array_sort(F.transform("matches", lambda m: F.struct(
+        m["start"].alias("start"), (m["start"] + m["length"]).alias("end"))))
+    none = F.struct(F.lit(0).cast("bigint").alias("upto"), F.lit(0).cast("bigint").alias("words"))
+    hit = F.aggregate(spans, none, lambda so_far, m: F.struct(
+        F.greatest(so_far["upto"], m["end"]).alias("upto"),
+        (so_far["words"] + F.greatest(F.lit(0), m["end"] - F.greatest(so_far["upto"], m["start"]))
+         ).alias("words")), lambda so_far: so_far["words"])
     items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"])))
     return found.select("doc.doc_id", F.col("words").alias("n_words"),
-                        hit.cast("bigint").alias("n_hit"),
+                        hit.alias("n_hit"),
                         F.size(items).cast("bigint").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.size("matches") > 0).alias("contaminated"))

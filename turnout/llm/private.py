@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ Span = tuple[str, int, int]
 
 _LOCAL = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
-_NUMBERS = re.compile(r"[+0-9][+0-9 ().-]*[0-9]")
+_NUMBERS = re.compile(r"[+0-9][+0-9 ().-]*+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -51,7 +52,7 @@ def exact_spans(text: str) -> list[Span]:
     """Well-formed personal data, by kind in the order of KINDS, then by start."""
     found: dict[str, list[Span]] = {"email": list(_emails(text)), "ip": [], "card": [], "phone": []}
     for zone in _NUMBERS.finditer(text):
-        own, at = zone[0], zone.start()
+        own, at = zone[0].rstrip(" ().+-"), zone.start()
         if own.count(".") > 2:
             found["ip"] += (("ip", at + m.start(), at + m.end()) for m in _IP.finditer(own)
                             if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256
@@ -76,10 +77,14 @@ _FEATURES = 24
 _LABELS = (None, *KINDS)
 
 
-def _features(text: str, tokens: list[tuple[int, int]]) -> np.ndarray:
-    """Features of every candidate segment: (tokens, length - 1, feature)."""
-    out = np.zeros((len(tokens), _LONGEST, _FEATURES))
-    for i, (start, _) in enumerate(tokens):
+def _features(text: str, tokens: list[tuple[int, int]], first: int = 0,
+              size: int | None = None) -> np.ndarray:
+    """Features of the candidate segments that begin at ``size`` tokens from ``first`` on (all if
+    not given): (token, length - 1, feature)."""
+    some = tokens[first:None if size is None else first + size]
+    out = np.zeros((len(some), _LONGEST, _FEATURES))
+    for row, (start, _) in enumerate(some):
+        i = first + row
         for k in range(min(_LONGEST, len(tokens) - i)):
             span = text[start:tokens[i + k][1]]
             digits = sum(c in string.digits for c in span)
@@ -87,7 +92,7 @@ def _features(text: str, tokens: list[tuple[int, int]]) -> np.ndarray:
             groups = re.findall("[0-9]+", span)
             edge = span[0].isalnum() and span[-1].isalnum()
             inside = start == 0 or not text[start - 1].isalnum()
-            out[i, k] = (
+            out[row, k] = (
                 1, k == 0, k / _LONGEST, edge, inside, span[0] == "+" and span[-1].isdigit(),
                 "@" in span, span.count("@") == 1 and "." in span.partition("@")[2] and edge,
                 letters > 0, digits > 0, not letters and 9 <= digits <= 15,
@@ -111,36 +116,41 @@ class EntityModel:
         """Score of each segment and label; a segment without a label is one token."""
         scores = features @ self.weights
         scores[:, 1:, 0] = -np.inf
-        n = len(scores)
-        scores[np.arange(n)[:, None] + np.arange(_LONGEST) >= n] = -np.inf
         return scores
 
-    def best(self, features: np.ndarray) -> list[tuple[int, int, int]]:
-        """The jointly best segments: first token, token after the last, label."""
-        scores, n = self.scores(features), len(features)
-        value = np.full((n + 1, len(_LABELS)), -np.inf)
+    def best(self, blocks: Iterable[np.ndarray], n: int) -> list[tuple[int, int, int]]:
+        """The jointly best segments of ``n`` tokens: first token, token after the last, label.
+
+        Features come in blocks of any size, so only one block is in memory at a time.
+        """
+        value = np.full((n + _LONGEST, len(_LABELS)), -np.inf)
         value[0, 0] = 0.0
-        back: dict[tuple[int, int], tuple[int, int]] = {}
-        for end in range(1, n + 1):
-            first = np.arange(max(0, end - _LONGEST), end)
-            total = (value[first][:, :, None] + self.follows[None]
-                     + scores[first, end - 1 - first][:, None, :])
-            flat = total.reshape(-1, len(_LABELS))
-            top = flat.argmax(axis=0)
-            value[end] = flat.max(axis=0)
-            for label, t in enumerate(top.tolist()):
-                back[end, label] = (int(first[t // len(_LABELS)]), t % len(_LABELS))
+        length = np.zeros(value.shape, np.int8)
+        before = np.zeros(value.shape, np.int8)
+        start = 0
+        for block in blocks:
+            for scores in self.scores(block):
+                reach = value[start][:, None] + self.follows
+                total = reach.max(axis=0) + scores
+                ends = slice(start + 1, start + 1 + _LONGEST)
+                better = total[:len(value[ends])] > value[ends]
+                value[ends][better] = total[:len(better)][better]
+                size, label = np.nonzero(better)
+                length[ends][better] = size + 1
+                before[ends][better] = reach.argmax(axis=0)[label]
+                start += 1
         out, end, label = [], n, int(value[n].argmax())
         while end:
-            start, before = back[end, label]
+            start = end - int(length[end, label])
             out.append((start, end, label))
-            end, label = start, before
+            end, label = start, int(before[end, label])
         return out[::-1]
 
     def gradient(self, features: np.ndarray, gold: list[tuple[int, int, int]],
                  ) -> tuple[np.ndarray, np.ndarray]:
         """Of the log-likelihood of one segmentation, from the forward-backward sums."""
         scores, n = self.scores(features), len(features)
+        scores[np.arange(n)[:, None] + np.arange(_LONGEST) >= n] = -np.inf
         forward = np.full((n + 1, len(_LABELS)), -np.inf)
         forward[0, 0] = 0.0
         backward = np.full((n + 1, len(_LABELS)), -np.inf)
@@ -186,8 +196,9 @@ def _segments(tokens: list[tuple[int, int]], spans: list[Span]) -> list[tuple[in
 
 def fit_entities(docs: DataFrame, text: str = "text", sample_rows: int = 400,
                  rounds: int = 15) -> EntityModel:
-    """Learn from well-formed data in at most ``sample_rows`` texts, the first by a hash.
+    """Learn from well-formed data in at most ``sample_rows`` stretches, the first by a hash.
 
+    Each is the first stretch of number-like words in a text, six words and 400 characters at most.
     The features describe a span as a whole, so the model also knows spans that fail a pattern by
     a detail.
     """
@@ -214,23 +225,39 @@ def fit_entities(docs: DataFrame, text: str = "text", sample_rows: int = 400,
     return model
 
 
-def _further(text: str, exact: list[Span], model: EntityModel) -> list[Span]:
-    """Spans that the model finds and no exact span touches."""
+def _merged(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that the spans cover, in order and apart."""
+    starts, ends = [], []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def _further(text: str, exact: list[Span], model: EntityModel, block: int = 2000) -> list[Span]:
+    """Spans that the model finds and no exact span touches.
+
+    Exact spans are settled, so the model labels the words between them; each such gap is decoded
+    as a whole, with features of ``block`` tokens in memory.
+    """
     out = []
-    taken = sorted((s, e) for _, s, e in exact)
+    starts, ends = _merged(exact)
     for region in _REGION.finditer(text):
         base, own = region.start(), region[0]
-        tokens = [m.span() for m in _TOKEN.finditer(own)]
-        free = [t for t in tokens if not any(s < base + t[1] and base + t[0] < e for s, e in taken
-                                             if s < region.end() and e > base)]
-        if not any(own[a:b].isdigit() or own[a:b] == "@" for a, b in free):
-            continue  # all that could be personal is known
-        for i in range(0, len(tokens), 2000):
-            some = tokens[i:i + 2000]
-            for first, after, label in model.best(_features(own, some)):
-                start, end = base + some[first][0], base + some[after - 1][1]
-                if label and not any(s < end and start < e for s, e in taken):
-                    out.append((_LABELS[label], start, end))
+        gaps: dict[int, list[tuple[int, int]]] = {}
+        for a, b in (m.span() for m in _TOKEN.finditer(own)):
+            known = bisect_left(starts, base + b)  # exact stretches that begin before the token ends
+            if not known or ends[known - 1] <= base + a:
+                gaps.setdefault(known, []).append((a, b))
+        for tokens in gaps.values():
+            if not any(own[a:b].isdigit() or own[a:b] == "@" for a, b in tokens):
+                continue
+            blocks = (_features(own, tokens, i, block) for i in range(0, len(tokens), block))
+            out += [(_LABELS[label], base + tokens[first][0], base + tokens[after - 1][1])
+                    for first, after, label in model.best(blocks, len(tokens)) if label]
     return out
 
 
