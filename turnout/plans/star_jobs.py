@@ -7,8 +7,9 @@ returns a lazy DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from turnout.operators import analytics, dashboard, effects, quality
+from turnout.operators import analytics, changes, dashboard, effects, quality
 from turnout.plans.versions import latest_versions
 from turnout.schemas import ARENAS_CONTRACT, MATCH_RESULTS_CONTRACT
 from turnout.sources.tables import read_table
@@ -152,6 +153,13 @@ def venue_month_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_venue_trends(latest_versions(matches), arenas)
 
 
+def venue_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and venue: what moved its figures since the extract of the month before."""
+    matches, arenas = _star(spark, data_dir)
+    loads = matches.where(F.col("loaded_at").isNotNull()).withColumn("month", changes.utc_month("loaded_at"))
+    return changes.venue_changes(latest_versions(loads, "month"), arenas)
+
+
 def team_home_away_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team: fill rate at home against away, and the difference in points."""
     return analytics.home_away_split(*_star(spark, data_dir))
