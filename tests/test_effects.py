@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+from turnout.operators import effects
 from turnout.operators.effects import main_effects
 from turnout.plans import star_jobs
 from turnout.plans.versions import latest_versions
@@ -58,3 +59,16 @@ def test_small_tables(spark):
         assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
         assert all(abs(got[k][1] - want[k][1]) < 1e-6 for k in want)
     assert main_effects(spark.createDataFrame([], schema), FACTORS, "value").collect() == []
+
+
+def test_steps_read_no_more_rows_than_there_are_combinations(spark, monkeypatch):
+    # Made-up rows: every one is a combination of its own.
+    rows = [(k % 7, "ab"[k % 2], f"t{k % 11}", f"u{k % 13}", float(k % 17)) for k in range(1000)]
+    product, read = effects._product, []
+    monkeypatch.setattr(effects, "_product", lambda kept, *a: read.append(kept.count()) or product(kept, *a))
+    schema = "venue int, phase string, home string, away string, value double"
+    got = {(r.factor, r.level): r.adjusted for r in
+           main_effects(spark.createDataFrame(rows, schema), FACTORS, "value").collect()}
+    want = dense(rows)
+    assert all(abs(got[k] - want[k][1]) < 1e-6 for k in want)
+    assert read and max(read) <= len(rows)

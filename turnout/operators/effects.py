@@ -33,8 +33,13 @@ def _uses(factors: dict[str, Sequence[str]]) -> list[Column]:
     return uses
 
 
-def _meetings(combinations: DataFrame, levels: DataFrame, factors: dict[str, Sequence[str]]) -> DataFrame:
-    """How often two levels (``i``, ``j``) stand in the same row, in order of ``i``."""
+def _coded(combinations: DataFrame, levels: DataFrame, factors: dict[str, Sequence[str]]) -> DataFrame:
+    """``rows`` of each combination and the ids of its levels, as blocks of 64-bit integers.
+
+    A block has one line for ``rows`` and one for each column of ``factors``; as a single value it
+    reaches Python without being taken apart.  Combinations are dealt out in ranges of ids, so that a task meets few levels of the first factor and a
+    level with very many rows is still shared by several tasks.
+    """
     coded = combinations
     ids = []
     for factor, columns in factors.items():
@@ -43,24 +48,32 @@ def _meetings(combinations: DataFrame, levels: DataFrame, factors: dict[str, Seq
             ids.append(f"_id_{len(ids)}")
             names = own.select(F.col("level").alias("_level"), F.col("id").alias(ids[-1]))
             coded = coded.join(sized(names), F.col(c).cast("string").eqNullSafe(F.col("_level"))).drop("_level")
-    pairs = F.array(*(F.struct(F.col(i).alias("i"), F.col(j).alias("j")) for i in ids for j in ids))
-    return coded.select("rows", F.inline(pairs)).groupBy("i", "j").agg(
-        F.sum("rows").alias("rows")).repartition("i").sortWithinPartitions("i")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                block = np.stack([c.to_numpy() for c in batch.columns]).astype(np.int64, copy=False)
+                yield pa.RecordBatch.from_arrays([pa.array([block.tobytes()])], ["block"])
+
+    return coded.select("rows", *ids).repartitionByRange(*ids).mapInArrow(pack, "block binary")
 
 
-def _product(meetings: DataFrame, vector: np.ndarray) -> np.ndarray:
-    """The matrix of ``meetings`` times ``vector``.  Each task returns the rows that it holds."""
-    shipped = meetings.sparkSession.sparkContext.broadcast(vector)
+def _product(coded: DataFrame, width: int, vector: np.ndarray) -> np.ndarray:
+    """Per level, the sum of ``vector`` over all levels of the rows it stands in; a row has ``width``."""
+    shipped = coded.sparkSession.sparkContext.broadcast(vector)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(shipped.value))
         for batch in batches:
-            i, j, rows = (batch.column(c).to_numpy() for c in ("i", "j", "rows"))
-            starts = np.flatnonzero(np.diff(i, prepend=-1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(i[starts]), pa.array(np.add.reduceat(rows * shipped.value[j], starts))],
-                ["i", "value"])
-
-    parts = meetings.mapInArrow(run, "i bigint, value double").toArrow()
+            for block in batch.column("block"):
+                rows, *ids = np.frombuffer(block.as_buffer(), np.int64).reshape(width + 1, -1)
+                values = rows * sum(shipped.value[i] for i in ids)
+                for i in ids:
+                    np.add.at(sums, i, values)
+        met = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(sums[met])], ["i", "value"])
+
+    parts = coded.mapInArrow(run, "i bigint, value double").groupBy("i").agg(F.sum("value").alias("value")).toArrow()
     shipped.destroy()
     return np.bincount(parts["i"].to_numpy(), parts["value"].to_numpy(), len(vector))
 
@@ -74,10 +87,11 @@ def main_effects(rows: DataFrame, factors: dict[str, Sequence[str]], value: str,
     errors plus the sum of squared effects, and each is within ``tolerance`` of the minimum.  A null
     is a level of its own; ``value`` must not be null.
 
-    The rows are read once, to count how often any two levels meet.  These counts stay with the
-    tasks; conjugate gradients then multiply them by one vector in each step.  Spark's driver holds
-    a few vectors with a number per level, so levels should be things like venues and teams, whose
-    number doesn't grow with the rows.
+    The rows are read once, to count each combination of levels.  These counts stay with the tasks;
+    conjugate gradients then pass over them once in each step, so a step's work grows with the
+    combinations and not with the pairs of levels in them.  Spark's driver holds a few vectors with a
+    number per level, so levels should be things like venues and teams, whose number doesn't grow
+    with the rows.
     """
     columns = [c for own in factors.values() for c in own]
     combinations = rows.groupBy(*columns).agg(
@@ -91,7 +105,7 @@ def main_effects(rows: DataFrame, factors: dict[str, Sequence[str]], value: str,
     if not n:
         combinations.unpersist()
         return levels.select("factor", "level", "rows", F.lit(None).cast("double").alias("adjusted"))
-    meetings = _meetings(combinations, levels, factors).persist(StorageLevel.MEMORY_AND_DISK)
+    coded = _coded(combinations, levels, factors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         known = levels.select("id", "uses", "total").toArrow().sort_by("id")
         uses = known["uses"].to_numpy().astype(float)
@@ -103,14 +117,14 @@ def main_effects(rows: DataFrame, factors: dict[str, Sequence[str]], value: str,
         step = residual / scale
         slope = residual @ step
         while np.linalg.norm(residual) > tolerance:
-            image = _product(meetings, step) - uses * (uses @ step / n) + step
+            image = _product(coded, len(columns), step) - uses * (uses @ step / n) + step
             length = slope / (step @ image)
             effects += length * step
             residual -= length * image
             before, slope = slope, residual @ (residual / scale)
             step = residual / scale + slope / before * step
     finally:
-        meetings.unpersist()
+        coded.unpersist()
         combinations.unpersist()
     adjusted = (total - uses @ effects) / n + effects
     found = rows.sparkSession.createDataFrame(pa.table({"id": np.arange(len(effects)), "adjusted": adjusted}))
