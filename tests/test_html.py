@@ -9,6 +9,7 @@ import datetime as dt
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from turnout.plans import collect
 from turnout.sources.html_tables import _extract_batches, extract_tables, parse_tables
@@ -170,11 +171,12 @@ def test_huge_spans_are_limited():
     assert len(names) == 65_534 and [r[:3] for r in rows] == [["1", "2", None], ["1", "3", None]]
 
 
-def test_a_batch_is_not_held_as_text():
+@pytest.mark.parametrize("required", [(), ("Home", "Away")])
+def test_a_batch_is_not_held_as_text(required):
     # Made-up pages: a small table after 200,000 characters of filler.
-    page = "<p>" + "é" * 200_000 + "</p><table><tr><td>1</td></tr></table>"
+    page = "<p>" + "é" * 200_000 + "</p><table><tr><th>Home</th><th>Away</th></tr><tr><td>1</td></tr></table>"
     batch = pa.record_batch({"page_id": pa.array(range(100)), "html": pa.array([page] * 100)})
-    run = _extract_batches("page_id", "html", frozenset(), [], [])
+    run = _extract_batches("page_id", "html", frozenset(required), [], [])
     tracemalloc.start()
     try:
         found = [i for out in run(iter([batch])) for i in out["page_id"].to_pylist()]
