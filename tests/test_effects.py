@@ -72,3 +72,19 @@ def test_steps_read_no_more_rows_than_there_are_combinations(spark, monkeypatch)
     want = dense(rows)
     assert all(abs(got[k] - want[k][1]) < 1e-6 for k in want)
     assert read and max(read) <= len(rows)
+
+
+def test_steps_start_no_more_tasks_than_there_are_cores(spark, monkeypatch):
+    # Made-up rows, and many shuffle partitions.
+    rows = [(k % 7, "ab"[k % 2], f"t{k % 11}", f"u{k % 13}", float(k % 17)) for k in range(1000)]
+    product, tasks = effects._product, []
+    monkeypatch.setattr(
+        effects, "_product", lambda kept, *a: tasks.append(kept.rdd.getNumPartitions()) or product(kept, *a))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        schema = "venue int, phase string, home string, away string, value double"
+        main_effects(spark.createDataFrame(rows, schema), FACTORS, "value").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tasks and max(tasks) <= spark.sparkContext.defaultParallelism

@@ -37,9 +37,12 @@ def _coded(combinations: DataFrame, levels: DataFrame, factors: dict[str, Sequen
     """``rows`` of each combination and the ids of its levels, as blocks of 64-bit integers.
 
     A block has one line for ``rows`` and one for each column of ``factors``; as a single value it
-    reaches Python without being taken apart.  Combinations are dealt out in ranges of ids, so that a task meets few levels of the first factor and a
-    level with very many rows is still shared by several tasks.
+    reaches Python without being taken apart.  Combinations are dealt out in ranges of ids, so that a
+    task meets few levels of the first factor and a level with very many rows is still shared by
+    several tasks.  There is one range for each core: every step starts all tasks anew, which takes
+    longer than their sums if there are many.
     """
+    cores = combinations.sparkSession.sparkContext.defaultParallelism
     coded = combinations
     ids = []
     for factor, columns in factors.items():
@@ -55,7 +58,7 @@ def _coded(combinations: DataFrame, levels: DataFrame, factors: dict[str, Sequen
                 block = np.stack([c.to_numpy() for c in batch.columns]).astype(np.int64, copy=False)
                 yield pa.RecordBatch.from_arrays([pa.array([block.tobytes()])], ["block"])
 
-    return coded.select("rows", *ids).repartitionByRange(*ids).mapInArrow(pack, "block binary")
+    return coded.select("rows", *ids).repartitionByRange(cores, *ids).mapInArrow(pack, "block binary")
 
 
 def _product(coded: DataFrame, width: int, vector: np.ndarray) -> np.ndarray:
