@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.fixture import ARENAS, LEVELS, arenas_df, raw_df
 from turnout.operators import analytics, quality
 from turnout.operators.quality import QualityGateError
+from turnout.plans import schedule, schedule_jobs
 from turnout.plans.fact import build_fact, fact_rows, gate_report
 from turnout.plans.schedule import clean_schedule
 from turnout.schemas import ARENAS_CONTRACT, MATCH_RESULTS_CONTRACT
@@ -61,6 +62,30 @@ def test_duplicate_venue_name_fans_out(spark):
     assert dups == [("West Field", 2, [4, 6])]
 
 
+@pytest.fixture()
+def sorted_frames(monkeypatch):
+    """The frames that are numbered, and so sorted and stored, during a test."""
+    frames = []
+    numbering = schedule.assign_sequence
+    monkeypatch.setattr(schedule, "assign_sequence", lambda df, *rest: frames.append(df) or numbering(df, *rest))
+    return frames
+
+
+def test_matches_at_shared_venue_names(spark, scratch, monkeypatch, sorted_frames):
+    """A line that came twice is two matches; lines without a date or venue are none, or at no venue."""
+    raw = raw_df(spark, {1: {"venue": "East Bowl"}, 3: {"date": None}, 4: {"venue": None}, 8: {"attendance": "many"}})
+    monkeypatch.setattr(schedule_jobs, "_raw", lambda *_: raw.unionByName(raw.where("line_no = 9")))
+    arenas_df(spark, ARENAS + [(8, "East Bowl", None, None, None, None), (7, "East Bowl", None, None, None, 10),
+                               (6, "West Field", "West Annex", "Dunmor", "Westland", 4000),
+                               (9, None, None, None, None, 1), (10, None, None, None, None, 1)]).write.parquet(
+        os.path.join(scratch, "arenas.parquet"))
+    found = schedule_jobs.duplicate_match_id_report(spark, scratch)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 3, [3, 7, 8]), (4, 3, [3, 7, 8]), (6, 2, [4, 6]), (7, 2, [4, 6])]
+    # Only what orders the matches and finds their venues is sorted and stored.
+    assert [set(f.columns) for f in sorted_frames] == [{*schedule.NUMBERED_BY, "venue"}]
+
+
 def test_unparseable_attendance_and_date(spark):
     rep = failing(report(spark, {9: {"attendance": "many"}, 8: {"date": "soon"}}))
     assert rep == {"row_count": 1, "parse_failure": 2}

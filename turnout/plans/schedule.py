duplicate_match_ids: sort and store only the columns that the report needs

Symptom: duplicate_match_ids shuffled every cleaned column to number the matches, then shuffled all matches again to count each id.
Evidence: Over 1.8 million schedule lines it wrote 158 MB of shuffle data, 136 MB of it in the sort that numbers matches; team names, scores and phases went along, though the report shows none of them.
Fix: clean_schedule takes the columns that a caller wants and leaves the others out of the sort; only matches at venue names that several venues share are grouped, as no other id can occur twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 618 -> 446 s, shuffle 1.56 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.34 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 2690 -> 1682 s, shuffle 9.43 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.87 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 151 -> 84 MB; with hot keys, at 1 GB of input CPU 618 -> 436 s, shuffle 1.54 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.33 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 201 -> 38 MB.

@@ -31,6 +31,9 @@ CLEAN_COLUMNS = (
     "away_team", "score", "attendance", "venue", "arena_id", "capacity", "matched", "parse_ok",
 )
 
+# The columns that number_matches orders rows by.
+NUMBERED_BY = ("parse_ok", "match_date", "time", "feed_id", "line_no")
+
 # Raw columns that carry a match; a row with all of them blank is a separator.
 SEPARATOR_COLUMNS = ("round", "date", "time", "home", "score", "away", "attendance", "venue")
 
@@ -61,13 +64,14 @@ def typed_rows(raw: DataFrame, levels: Sequence[str] = PHASE_LEVELS) -> DataFram
     return drop_missing(raw, ["attendance"]).select(*cleaned_values(levels), parsed.alias("parse_ok"))
 
 
-def number_matches(typed: DataFrame) -> DataFrame:
+def number_matches(typed: DataFrame, partitions: int | None = None) -> DataFrame:
     """Give parse_ok rows a gap-free match_id in chronological order; others get null.
 
     All rows are numbered in one pass with the parse_ok rows sorted first, so they
     take exactly the ids 1..N; the ids of the remaining rows are then blanked.
+    ``partitions`` is as in :func:`turnout.operators.prepare.assign_sequence`.
     """
-    numbered = assign_sequence(typed, [F.col("parse_ok").desc()] + chronological_order(), "match_id")
+    numbered = assign_sequence(typed, [F.col("parse_ok").desc()] + chronological_order(), "match_id", partitions)
     return numbered.withColumn("match_id", F.when(F.col("parse_ok"), F.col("match_id")))
 
 
@@ -82,15 +86,24 @@ def with_venues(rows: DataFrame, arenas: DataFrame) -> DataFrame:
                             ["arena_id", "capacity", "name_holders"], bound=arenas)
 
 
-def clean_schedule(raw: DataFrame, arenas: DataFrame,
-                   levels: Sequence[str] = PHASE_LEVELS) -> DataFrame:
+def clean_schedule(raw: DataFrame, arenas: DataFrame, levels: Sequence[str] = PHASE_LEVELS,
+                   columns: Sequence[str] = (*CLEAN_COLUMNS, "name_holders")) -> DataFrame:
     """Raw schedule rows -> typed, keyed rows looked up against the venue table.
 
     No gate is applied: unparseable rows are kept with ``parse_ok`` false and
     unmatched venues with ``matched`` false, so the checks can count them.
+
+    ``columns`` are those of the result.  Numbering sorts and stores all rows, and Spark can't
+    apply a later select to what was stored, so a report names here what it shows.
     """
-    return with_venues(number_matches(typed_rows(raw, levels)), arenas).select(
-        *CLEAN_COLUMNS, "name_holders")
+    typed = typed_rows(raw, levels)
+    needed = {*columns, *NUMBERED_BY, "venue"}
+    kept = typed.select(*(c for c in typed.columns if c in needed))
+    # Adaptive execution merges small partitions by their compressed size.  Short rows compress so well
+    # that a task would then sort more of them than of whole rows, so their partitions stay as they are.
+    whole = kept.columns == typed.columns
+    partitions = None if whole else int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_venues(number_matches(kept, partitions), arenas).select(*columns)
 
 
 def phase_labels(raw: DataFrame, levels: Sequence[str] = PHASE_LEVELS) -> DataFrame:

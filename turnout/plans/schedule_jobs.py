@@ -7,6 +7,8 @@ star is loaded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,8 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "raw_fixtures"))
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return schedule.clean_schedule(_raw(spark, data_dir), read_table(spark, data_dir, "arenas")) \
-        .drop("name_holders")
+def _cleaned(spark: SparkSession, data_dir: str, columns: Sequence[str] = schedule.CLEAN_COLUMNS) -> DataFrame:
+    return schedule.clean_schedule(_raw(spark, data_dir), read_table(spark, data_dir, "arenas"), columns=columns)
 
 
 def _looked_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +124,10 @@ def over_capacity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_match_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match ids held by several cleaned rows (lookup fan-out), with the venue ids involved."""
-    c = _cleaned(spark, data_dir).where("parse_ok")
-    return duplicate_keys(c, ["match_id"], collect="arena_id", count_name="copies",
-                          list_name="arena_ids")
+    c = _cleaned(spark, data_dir, ["match_id", "arena_id", "parse_ok", "name_holders"])
+    # A match gets as many rows as venues hold its venue's name, so the others needn't be grouped.
+    return duplicate_keys(c.where("parse_ok AND name_holders > 1"), ["match_id"], collect="arena_id",
+                          count_name="copies", list_name="arena_ids")
 
 
 def gate_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
