@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -86,6 +87,24 @@ def test_matches_at_shared_venue_names(spark, scratch, monkeypatch, sorted_frame
     assert [set(f.columns) for f in sorted_frames] == [{*schedule.NUMBERED_BY, "venue"}]
 
 
+def test_matches_without_spectators(spark, scratch, monkeypatch, sorted_frames):
+    """Their ids are those among all matches; a match has a row for each venue of its venue's name."""
+    raw = raw_df(spark, {0: {"attendance": "-3.0", "home": None}, 3: {"attendance": "0", "time": None, "venue": None},
+                         5: {"attendance": "0.0", "date": "soon"}, 7: {"attendance": "n/a"}, 9: {"attendance": "0.0"}})
+    monkeypatch.setattr(schedule_jobs, "_raw", lambda *_: raw.unionByName(raw.where("line_no = 3")))
+    arenas = ARENAS + [(6, "West Field", None, None, None, None), (7, None, None, None, None, 1)]
+    arenas_df(spark, arenas).write.parquet(os.path.join(scratch, "arenas.parquet"))
+    found = schedule_jobs.nonpositive_attendance_rows(spark, scratch)
+    first, second, last = dt.date(2030, 5, 1), dt.date(2030, 5, 2), dt.date(2030, 5, 9)
+    assert sorted(map(tuple, found.collect())) == [
+        (2, first, None, "Red Oak", "Süd-Halle", -3), (4, second, "Ash", "Çedar", None, 0),
+        (5, second, "Ash", "Çedar", None, 0), (7, last, "Ash", "Birch", "West Field", 0),
+        (7, last, "Ash", "Birch", "West Field", 0)]
+    # The other matches are sorted and stored without their teams, venue and attendance.
+    others = sorted_frames[0].where("NOT parse_ok OR feed_id = 1 AND line_no IN (1, 4, 8)")
+    assert {(r.away_team, r.venue, r.attendance) for r in others.collect()} == {(None, None, None)}
+
+
 def test_unparseable_attendance_and_date(spark):
     rep = failing(report(spark, {9: {"attendance": "many"}, 8: {"date": "soon"}}))
     assert rep == {"row_count": 1, "parse_failure": 2}

nonpositive_attendance: sort and store only the place in time of other matches

Symptom: nonpositive_attendance shuffled and stored every match with all its values, to return the few whose attendance is zero or less.
Evidence: Over 1.8 million schedule lines it wrote 136 MB of shuffle data, all in the sort that numbers matches; the filter on attendance came after it, as Spark can't push a filter through stored rows.
Fix: clean_schedule takes a condition on the rows that a caller wants; all other rows still count towards the match ids, but only the columns that order them are sorted and stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 412 s, shuffle 1.34 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.32 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 2698 -> 1423 s, shuffle 8.11 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 1.80 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 151 -> 84 MB; with hot keys, at 1 GB of input CPU 630 -> 341 s, shuffle 1.32 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.31 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 201 -> 38 MB.

@@ -87,23 +87,30 @@ def with_venues(rows: DataFrame, arenas: DataFrame) -> DataFrame:
 
 
 def clean_schedule(raw: DataFrame, arenas: DataFrame, levels: Sequence[str] = PHASE_LEVELS,
-                   columns: Sequence[str] = (*CLEAN_COLUMNS, "name_holders")) -> DataFrame:
+                   columns: Sequence[str] = (*CLEAN_COLUMNS, "name_holders"),
+                   only: Column | None = None) -> DataFrame:
     """Raw schedule rows -> typed, keyed rows looked up against the venue table.
 
     No gate is applied: unparseable rows are kept with ``parse_ok`` false and
     unmatched venues with ``matched`` false, so the checks can count them.
 
-    ``columns`` are those of the result.  Numbering sorts and stores all rows, and Spark can't
-    apply a later select to what was stored, so a report names here what it shows.
+    ``columns`` are those of the result, and ``only`` limits it to typed rows that meet a condition,
+    with the ids they have among all.  Numbering sorts and stores all rows, and Spark can't apply a
+    later select or filter to what was stored, so a report names here what it shows.
     """
     typed = typed_rows(raw, levels)
     needed = {*columns, *NUMBERED_BY, "venue"}
     kept = typed.select(*(c for c in typed.columns if c in needed))
+    if only is not None:
+        # Of the other rows, just the place in the order counts.
+        kept = typed.withColumn("_shown", F.coalesce(only, F.lit(False))).select("_shown", *(
+            c if c in NUMBERED_BY else F.when(F.col("_shown"), F.col(c)).alias(c) for c in kept.columns))
     # Adaptive execution merges small partitions by their compressed size.  Short rows compress so well
     # that a task would then sort more of them than of whole rows, so their partitions stay as they are.
     whole = kept.columns == typed.columns
     partitions = None if whole else int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_venues(number_matches(kept, partitions), arenas).select(*columns)
+    numbered = number_matches(kept, partitions)
+    return with_venues(numbered if only is None else numbered.where("_shown"), arenas).select(*columns)
 
 
 def phase_labels(raw: DataFrame, levels: Sequence[str] = PHASE_LEVELS) -> DataFrame:

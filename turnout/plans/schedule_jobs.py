@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.measures import ratio_half_even, round_half_up, fill_rate
@@ -28,8 +28,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "raw_fixtures"))
 
 
-def _cleaned(spark: SparkSession, data_dir: str, columns: Sequence[str] = schedule.CLEAN_COLUMNS) -> DataFrame:
-    return schedule.clean_schedule(_raw(spark, data_dir), read_table(spark, data_dir, "arenas"), columns=columns)
+def _cleaned(spark: SparkSession, data_dir: str, columns: Sequence[str] = schedule.CLEAN_COLUMNS,
+             only: Column | None = None) -> DataFrame:
+    return schedule.clean_schedule(_raw(spark, data_dir), read_table(spark, data_dir, "arenas"),
+                                   columns=columns, only=only)
 
 
 def _looked_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +113,8 @@ def unmatched_venue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nonpositive_attendance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned matches with attendance of zero or less."""
-    return _cleaned(spark, data_dir).where(F.col("parse_ok") & (F.col("attendance") <= 0)).select(
-        "match_id", "match_date", "home_team", "away_team", "venue", "attendance")
+    return _cleaned(spark, data_dir, ["match_id", "match_date", "home_team", "away_team", "venue", "attendance"],
+                    only=F.col("parse_ok") & (F.col("attendance") <= 0))
 
 
 def over_capacity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
